@@ -78,8 +78,8 @@ def ratio_half_up(num: Column, den: Column, places: int, scale: int = 2) -> Colu
     return F.when((b.isNull()) | (b == 0), F.lit(None)).otherwise(result)
 
 
-def band(value: Column, bands: list[tuple[Column, str]], otherwise: str | None) -> Column:
-    """First matching label of a `when` chain."""
+def band(bands: list[tuple[Column, str]], otherwise: str | None) -> Column:
+    """The label of the first condition that holds, else `otherwise`."""
     expr = None
     for cond, label in bands:
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
