@@ -42,3 +42,27 @@ def latest_per_key(df: DataFrame, key: str, order_cols: Sequence[str], value_col
     packed = F.max(F.struct(*[F.col(c) for c in order_cols], *[F.col(c).alias(f"_v_{c}") for c in value_cols]))
     out = df.groupBy(key).agg(packed.alias("_latest"))
     return out.select(key, *[F.col(f"_latest._v_{c}").alias(c) for c in value_cols])
+
+
+def exclusive_running_sum(df: DataFrame, part: str, order_num: str, tie: str, value: str, width: int,
+                          out: str) -> DataFrame:
+    """Add `out`: the sum of `value` over the rows of the same `part` that
+    come strictly before this row in (`order_num`, `tie`) order.
+
+    A single window per `part` would sort a whole part in one task, and a
+    popular product may hold a third of all rows. Instead rows are cut into
+    buckets of `width` units of `order_num` (a non-decreasing number such
+    as microseconds): a small window over per-bucket totals gives each
+    bucket's offset, and the running sum inside a bucket is a window over
+    (part, bucket) only.
+    """
+    bucketed = df.withColumn("_bucket", F.floor(F.col(order_num) / F.lit(width)))
+    totals = bucketed.groupBy(part, "_bucket").agg(F.sum(value).alias("_bucket_total"))
+    before = Window.partitionBy(part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(part, "_bucket",
+                            F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy(part, "_bucket").orderBy(order_num, tie).rowsBetween(Window.unboundedPreceding, -1)
+    running = bucketed.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    return (running.join(offsets, [part, "_bucket"])
+            .withColumn(out, F.col("_offset") + F.col("_inside"))
+            .drop("_bucket", "_offset", "_inside"))
