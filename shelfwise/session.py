@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,14 +35,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in `spark.checkpoint.dir`.
 
     Jobs that cut lineage or keep state between runs write below it, so the
-    files survive the loss of any executor. It must be set by the cluster (or
-    by the caller in tests); there is deliberately no local fallback.
+    files survive the loss of any executor. On a cluster it must be set;
+    only a local session without one gets a fresh folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        # A single-machine session (tests, a laptop) has no shared storage to
+        # name; a fresh folder of its own serves, and is set on the session.
+        root = tempfile.mkdtemp(prefix="shelfwise-checkpoints-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
