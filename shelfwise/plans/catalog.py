@@ -23,6 +23,8 @@ from shelfwise.plans import ingest, inventory_run
 from shelfwise.session import scratch_path
 from shelfwise.sinks import export, snapshot
 from shelfwise.sources.tables import StoreTables
+from shelfwise.streaming.daily_sales import start_daily_sales_stream
+from shelfwise.streaming.post_sales import SalePosting, start_post_sales_stream
 
 REPORT_DATE = dt.date(2026, 1, 1)
 LAST_SALES_DAY = dt.date(2025, 12, 31)
@@ -430,3 +432,24 @@ def snapshot_tables(spark: SparkSession, tables_dir: str, snapshot_dir: str | No
 
 def ingest_store_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     return ingest.ingest_store_tables(spark, tables_dir, out_dir or scratch_path(spark, "ingest"))
+
+
+# Continuous jobs, run over the tables folder until it is drained
+
+def daily_sales_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Runs the daily-sales stream over the pos_sales file(s) of `tables_dir`
+    until it is idle and returns the daily table it keeps."""
+    root = out_dir or scratch_path(spark, "daily-sales-stream")
+    start_daily_sales_stream(spark, tables_dir, f"{root}/daily", f"{root}/checkpoint",
+                             file_filter="pos_sales*.parquet").awaitTermination()
+    return spark.read.parquet(f"{root}/daily")
+
+
+def post_sales_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Runs the posting stream over the sale_requests file(s) of
+    `tables_dir` until it is idle and returns the verdict per sale_id."""
+    root = out_dir or scratch_path(spark, "post-sales-stream")
+    posting = SalePosting(_t(spark, tables_dir), f"{root}/state")
+    start_post_sales_stream(posting, tables_dir, f"{root}/checkpoint",
+                            file_filter="sale_requests*.parquet").awaitTermination()
+    return posting.report()
