@@ -22,6 +22,7 @@ from shelfwise.operators import inventory as inv
 from shelfwise.plans import ingest, inventory_run
 from shelfwise.session import scratch_path
 from shelfwise.sinks import export, snapshot
+from shelfwise.sources import database
 from shelfwise.sources.tables import StoreTables
 from shelfwise.streaming.daily_sales import start_daily_sales_stream
 from shelfwise.streaming.post_sales import SalePosting, start_post_sales_stream
@@ -453,3 +454,11 @@ def post_sales_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     start_post_sales_stream(posting, tables_dir, f"{root}/checkpoint",
                             file_filter="sale_requests*.parquet").awaitTermination()
     return posting.report()
+
+
+def import_from_database(spark: SparkSession, url: str, out_dir: str | None = None,
+                         properties: dict[str, str] | None = None, num_partitions: int = 8) -> DataFrame:
+    """Copies the store tables from the database at JDBC `url` below
+    `out_dir` and returns rows written per table."""
+    return database.import_from_database(spark, url, out_dir or scratch_path(spark, "imported"), properties,
+                                         num_partitions=num_partitions)
