@@ -42,7 +42,7 @@ def _result(df: DataFrame, key: str, reason: Column, columns: list[str], table:
     report = decided.select(key, F.col("reason").isNull().alias("accepted"), "reason")
     accepted = decided.where(F.col("reason").isNull()).select(*columns)
     refused = decided.where(F.col("reason").isNotNull()).select(*columns, "reason")
-    return JobResult(report, {table: accepted}, refused)
+    return JobResult(report, rejected=refused, appended={table: accepted})
 
 
 def add_products(t: StoreTables, submitted: DataFrame | None = None) -> JobResult:

@@ -85,13 +85,17 @@ def category_transactions(t: StoreTables) -> DataFrame:
     )
 
 
-def category_performance(t: StoreTables) -> DataFrame:
+def category_performance(t: StoreTables, corrected: bool = False) -> DataFrame:
     """The category dashboard: products, stock, revenue, transactions,
     units, average unit price and revenue per product per category, with
-    the product and stock totals counted once per (product, line) pair."""
+    the product and stock totals counted once per (product, line) pair.
+
+    With `corrected=True` every product counts once, which gives the true
+    number of products and units in stock of each category.
+    """
     per_product = t.products.select("product_id", "category_id", "stock_quantity").join(
         _line_totals_per_product(t), "product_id", "left")
-    pairs = F.greatest(F.coalesce("lines", F.lit(0)), F.lit(1))
+    pairs = F.lit(1) if corrected else F.greatest(F.coalesce("lines", F.lit(0)), F.lit(1))
     per_cat = per_product.groupBy("category_id").agg(
         F.sum(pairs).alias("total_products"),
         F.sum(F.col("stock_quantity") * pairs).alias("total_stock"),

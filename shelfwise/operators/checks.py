@@ -201,35 +201,48 @@ CHECKS = {
 }
 
 
-def _counts(name: str, rows: DataFrame, tables: list[str]) -> DataFrame:
-    if "table_name" in rows.columns:
-        return rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("violations")).select(
-            "table_name", F.lit(name).alias("check_name"), "violations")
-    return rows.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(tables[0]).alias("table_name"), F.lit(name).alias("check_name"), "violations")
+def _as_violations(name: str, rows: DataFrame, tables: list[str]) -> DataFrame:
+    """Rows of one check in the common shape: check_name, table_name,
+    column_name, row_id, value (as text) and the check's own row as JSON."""
+    cols = rows.columns
+    table = F.col("table_name") if "table_name" in cols else F.lit(tables[0])
+    if "column_name" in cols:
+        column = F.col("column_name")
+    else:
+        column = F.lit({"subtotal": "subtotal", "sale_total": "total_amount",
+                        "reliability": "reliability_score"}[name])
+    key = KEYS[tables[0]] if len(tables) == 1 else None
+    row_id = F.col("row_id") if "row_id" in cols else (F.col(key) if key in cols else F.lit(None))
+    value_col = {"subtotal": "subtotal", "sale_total": "total_amount", "reliability": "reliability_score"}.get(name)
+    value = F.col("value") if "value" in cols else (F.col(value_col) if value_col else F.lit(None))
+    return rows.select(F.lit(name).alias("check_name"), table.alias("table_name"), column.alias("column_name"),
+                       row_id.cast("bigint").alias("row_id"), value.cast("string").alias("value"),
+                       F.to_json(F.struct(*cols)).alias("detail"))
+
+
+def violations(t: StoreTables) -> DataFrame:
+    """Every violation of every check in one table (see `_as_violations`)."""
+    return _union([_as_violations(name, fn(t), tables) for name, (fn, tables) in CHECKS.items()])
 
 
 def check_constraints(t: StoreTables, write_to: str | None = None) -> DataFrame:
     """Violations per (table_name, check_name) for every check that applies
     to a table, zero included.
 
-    With `write_to`, each check's violating rows are first written as
-    Parquet to `<write_to>/<check_name>` and the counts are taken from the
-    written rows, so no check runs twice.
+    With `write_to`, the violating rows of all checks are written first, in
+    one job, as one Parquet table partitioned by check_name, and the counts
+    are taken from the written rows, so no check runs twice.
     """
     spark = t.spark or t.products.sparkSession
-    counts = []
-    for name, (fn, tables) in CHECKS.items():
-        rows = fn(t)
-        if write_to is not None:
-            path = f"{write_to.rstrip('/')}/{name}"
-            rows.write.mode("overwrite").parquet(path)
-            rows = spark.read.parquet(path)
-        counts.append(_counts(name, rows, tables))
+    rows = violations(t)
+    if write_to is not None:
+        rows.write.partitionBy("check_name").parquet(write_to)
+        rows = spark.read.parquet(write_to)
+    counts = rows.groupBy("table_name", "check_name").agg(F.count(F.lit(1)).alias("violations"))
     applies = spark.createDataFrame(
         [(tb, name) for name, (_, tables) in CHECKS.items() for tb in tables], "table_name string, check_name string")
     return (
-        applies.join(_union(counts), ["table_name", "check_name"], "left")
+        applies.join(counts, ["table_name", "check_name"], "left")
         .select("table_name", "check_name", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
     )
 

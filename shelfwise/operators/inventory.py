@@ -385,6 +385,14 @@ def clearance_pricing(t: StoreTables, as_of: dt.date, summary: DataFrame | None
                     .alias("potential_revenue"))
 
 
+def clearance_summary(t: StoreTables, as_of: dt.date, summary: DataFrame | None = None) -> DataFrame:
+    """Number of clearance candidates and the revenue if all of their stock
+    sold at the recommended prices (0 when there are none)."""
+    return clearance_pricing(t, as_of, summary).agg(
+        F.count(F.lit(1)).alias("candidates"),
+        F.coalesce(F.sum("potential_revenue"), F.lit(0)).cast("decimal(38,2)").alias("total_potential_revenue"))
+
+
 CLEARANCE_PRICING_SQL = """
 WITH c AS (""" + CLEARANCE_CANDIDATES_SQL + """),
 d AS (SELECT *, CAST(CASE WHEN days_unsold >= 180 THEN 0.50 WHEN days_unsold >= 120 THEN 0.40
@@ -437,6 +445,15 @@ def slow_moving_risk(t: StoreTables, as_of: dt.date, days: int = 90, limit: int
                                                                     risk.alias("risk_level"))
 
 
+def slow_moving_summary(t: StoreTables, as_of: dt.date, days: int = 90, limit: int = 20,
+                        summary: DataFrame | None = None) -> DataFrame:
+    """How many slow movers the report lists and how many of them hold more
+    than 180 days of supply."""
+    return slow_moving_stock(t, as_of, days, limit, summary).agg(
+        F.count(F.lit(1)).alias("slow_moving_items"),
+        F.count_if(F.col("days_of_supply") > 180).alias("over_180_days"))
+
+
 SLOW_MOVING_RISK_SQL = """
 SELECT product_id, days_of_supply, CASE WHEN days_of_supply > 365 THEN 'Critical' WHEN days_of_supply > 180 THEN 'High'
        WHEN days_of_supply > 90 THEN 'Medium' ELSE 'Low' END AS risk_level

@@ -30,21 +30,37 @@ from shelfwise.sources.tables import StoreTables
 
 @dataclass
 class JobResult:
-    """Output of a maintenance job."""
+    """Output of a maintenance job.
+
+    `tables` hold complete new states of changed tables; `appended` holds
+    rows to add to a table (new receipts, lines, notifications, admitted
+    rows); `rejected` the refused requests with their reason.
+    """
 
     report: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
     rejected: DataFrame | None = None
+    appended: dict[str, DataFrame] = field(default_factory=dict)
 
     def write(self, out_dir: str, mode: str = "errorifexists") -> None:
-        """Write the new table states and rejected requests as Parquet below
-        `out_dir` (`<out_dir>/<table>` and `<out_dir>/rejected`)."""
+        """Write new table states to `<out_dir>/<table>`, rows to append to
+        `<out_dir>/<table>_appended` and rejected requests to
+        `<out_dir>/rejected`, as Parquet."""
         root = out_dir.rstrip("/")
         for name, df in self.tables.items():
             df.write.mode(mode).parquet(f"{root}/{name}")
+        for name, df in self.appended.items():
+            df.write.mode(mode).parquet(f"{root}/{name}_appended")
         if self.rejected is not None:
             self.rejected.write.mode(mode).parquet(f"{root}/rejected")
 
+    def append_to(self, tables_root: str) -> None:
+        """Append the new rows to the tables stored as
+        `<tables_root>/<table>.parquet` folders (appending adds files and
+        never rewrites the files being read)."""
+        for name, df in self.appended.items():
+            df.write.mode("append").parquet(f"{tables_root.rstrip('/')}/{name}.parquet")
+
 
 def requests_for(t: StoreTables, action: str) -> DataFrame:
     """Change requests of one action, once per request_id."""
@@ -270,7 +286,8 @@ def create_low_stock_notifications(t: StoreTables, run_ts: dt.datetime) -> JobRe
     with_ids = new.crossJoin(base).crossJoin(first).withColumn(
         "notification_id", F.col("_max") + 1 + F.col("product_id") - F.col("_min"))
     appended = with_ids.select(*t.notifications.columns)
-    return JobResult(new, {"notifications": t.notifications.unionByName(appended)})
+    return JobResult(new, {"notifications": t.notifications.unionByName(appended)},
+                     appended={"notifications": appended})
 
 
 def _requests_sql(action: str, valid: str) -> str:

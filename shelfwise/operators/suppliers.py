@@ -77,13 +77,14 @@ FROM g
 """
 
 
-def supplier_scorecard(t: StoreTables, as_of: dt.date) -> DataFrame:
+def supplier_scorecard(t: StoreTables, as_of: dt.date, corrected: bool = False) -> DataFrame:
     """Score and grade (A+ >= 90, A >= 80, B >= 70, C >= 60, else D) of
-    every supplier; see the module notes for the formula."""
+    every supplier; see the module notes for the formula. With
+    `corrected=True` products and stock count once per product."""
     lines = t.lines().groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(F.col("quantity") * F.col("unit_price")).alias("revenue"))
     per_product = t.products.select("product_id", "supplier_id", "stock_quantity").join(lines, "product_id", "left")
-    pairs = F.greatest(F.coalesce("lines", F.lit(0)), F.lit(1))
+    pairs = F.lit(1) if corrected else F.greatest(F.coalesce("lines", F.lit(0)), F.lit(1))
     per_supplier = per_product.groupBy("supplier_id").agg(
         F.sum(pairs).alias("products_supplied"),
         F.sum(F.col("stock_quantity") * pairs).alias("current_stock_value"),

@@ -462,3 +462,8 @@ def import_from_database(spark: SparkSession, url: str, out_dir: str | None = No
     `out_dir` and returns rows written per table."""
     return database.import_from_database(spark, url, out_dir or scratch_path(spark, "imported"), properties,
                                          num_partitions=num_partitions)
+
+
+def restock_plan(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE, horizon: int = 7,
+                 weeks: int = 4) -> DataFrame:
+    return forecast.restock_plan(_t(spark, tables_dir), as_of, horizon, weeks)

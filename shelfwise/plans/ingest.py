@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.checks import NOT_NULL
+from shelfwise.session import run_concurrently
 from shelfwise.sources.schemas import PAYMENT_METHODS, ROLES, SCHEMAS
 from shelfwise.sources.tables import read_table
 
@@ -58,8 +59,8 @@ def ingest_store_tables(spark: SparkSession, raw_dir: str, out_dir: str, fmt: st
     (rows with `table_name` and `broken_rule`) for every table, and return
     per table: rows_read, duplicates, quarantined, clean."""
     root = out_dir.rstrip("/")
-    stats = []
-    for table in tables:
+
+    def one(table: str) -> tuple:
         flagged = ingest_table(read_table(spark, raw_dir, table, fmt), table).persist(StorageLevel.MEMORY_AND_DISK)
         cols = list(SCHEMAS[table].names)
         flagged.where(F.col("_rule").isNull()).select(*cols).write.parquet(f"{root}/clean/{table}")
@@ -71,10 +72,14 @@ def ingest_store_tables(spark: SparkSession, raw_dir: str, out_dir: str, fmt: st
             F.count_if(F.col("_rule").isNotNull()).alias("quarantined"),
             F.count_if(F.col("_rule").isNull()).alias("clean")).first()
         flagged.unpersist()
-        stats.append((table, int(row["rows_read"] or 0), int(row["duplicates"] or 0), int(row["quarantined"]),
-                      int(row["clean"])))
+        return (table, int(row["rows_read"] or 0), int(row["duplicates"] or 0), int(row["quarantined"]),
+                int(row["clean"]))
+
+    # The tables are independent, so their jobs run side by side.
+    stats = run_concurrently({table: (lambda tb=table: one(tb)) for table in tables})
     return spark.createDataFrame(
-        stats, "table_name string, rows_read bigint, duplicates bigint, quarantined bigint, clean bigint")
+        [stats[tb] for tb in tables],
+        "table_name string, rows_read bigint, duplicates bigint, quarantined bigint, clean bigint")
 
 
 _SQL_VALUE_RULES = {

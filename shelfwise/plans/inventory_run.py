@@ -13,10 +13,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfwise.operators import inventory as inv
-from shelfwise.session import scratch_path
+from shelfwise.session import run_concurrently, scratch_path
 from shelfwise.sources.tables import StoreTables
 
 REPORTS = ("dead_stock", "slow_moving_stock", "inventory_age", "clearance_pricing", "stock_turnover",
@@ -40,13 +39,11 @@ def inventory_optimization_run(t: StoreTables, as_of: dt.date, out_dir: str) ->
         "stock_turnover": lambda: inv.stock_turnover(pt, as_of, summary=summary),
         "inventory_metrics": lambda: inv.inventory_metrics(pt),
     }
-    counts = []
-    for name in REPORTS:
+    def store(name: str) -> int:
         target = f"{out_dir.rstrip('/')}/{name}"
         builders[name]().write.parquet(target)
-        counts.append(spark.read.parquet(target).agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("report_name"), "row_count"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        return spark.read.parquet(target).count()
+
+    # The reports only share the pinned inputs, so they are written side by side.
+    counts = run_concurrently({name: (lambda n=name: store(n)) for name in REPORTS})
+    return spark.createDataFrame([(name, counts[name]) for name in REPORTS], "report_name string, row_count bigint")

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # Settings every job of the library relies on. Adaptive execution re-plans
 # joins and coalesces shuffle partitions from runtime sizes and splits skewed
 # join partitions; timestamps are stored without a zone, so the session zone
@@ -55,3 +60,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark)}/shelfwise/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(jobs: dict[str, Callable[[], T]], max_workers: int = 8) -> dict[str, T]:
+    """Run independent Spark actions from several driver threads at once.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    a run made of many small, independent writes (one per table or report)
+    keeps the cluster busy instead of waiting for each job in turn.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(jobs)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from shelfwise.session import run_concurrently
 from shelfwise.sources.tables import StoreTables
 
 BACKED_UP = ("products", "pos_sales", "customers", "employees")
@@ -15,13 +15,11 @@ def snapshot_tables(t: StoreTables, snapshot_dir: str, tables=BACKED_UP) -> Data
     `<snapshot_dir>/<table>` as Parquet, and report the rows written per
     table (counted from the copy, so the figure is what a restore reads)."""
     spark = t.spark
-    rows = []
-    for name in tables:
+
+    def copy(name: str) -> int:
         target = f"{snapshot_dir.rstrip('/')}/{name}"
         t.table(name).write.parquet(target)
-        rows.append(spark.read.parquet(target).agg(F.count(F.lit(1)).alias("rows_written"))
-                    .select(F.lit(name).alias("table_name"), "rows_written"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        return spark.read.parquet(target).count()
+
+    written = run_concurrently({name: (lambda n=name: copy(n)) for name in tables})
+    return spark.createDataFrame([(name, written[name]) for name in tables], "table_name string, rows_written bigint")

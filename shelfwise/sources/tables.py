@@ -9,7 +9,9 @@ Two tables are delivered at least once rather than exactly once: a receipt of
 `pos_sales` or a line of `sale_items` may arrive twice as identical rows.
 `receipts()` and `lines()` give them once per key. The de-duplication is an
 aggregate on the key, so its output is already hash-partitioned by that key and
-a later join on `sale_id` does not shuffle the receipts a second time.
+a later join on `sale_id` does not shuffle the receipts a second time; the
+lines are partitioned by sale_id before their own de-duplication for the
+same reason.
 """
 
 from __future__ import annotations
@@ -122,7 +124,15 @@ class StoreTables:
         return self._derived["receipts"]
 
     def lines(self) -> DataFrame:
-        """`sale_items` once per sale_item_id (re-delivered copies are identical rows)."""
+        """`sale_items` once per sale_item_id (re-delivered copies are identical rows).
+
+        The lines are hash-partitioned by sale_id and de-duplicated on
+        (sale_id, sale_item_id), which is the same as on sale_item_id since
+        copies are identical. That partitioning already satisfies both the
+        de-duplication and any later join with `receipts()` on sale_id, so
+        the largest table is shuffled once instead of twice.
+        """
         if "lines" not in self._derived:
-            self._derived["lines"] = self.sale_items.dropDuplicates(["sale_item_id"])
+            self._derived["lines"] = self.sale_items.repartition("sale_id").dropDuplicates(
+                ["sale_id", "sale_item_id"])
         return self._derived["lines"]

@@ -31,7 +31,7 @@ def test_written_violations_give_same_counts(spark, tmp_path):
     direct = sorted(checks.check_constraints(t).collect())
     written = sorted(checks.check_constraints(t, write_to=str(tmp_path / "violations")).collect())
     assert direct == written
-    assert (tmp_path / "violations" / "foreign_key").exists()
+    assert (tmp_path / "violations" / "check_name=foreign_key").exists()
 
 
 def test_hand_made_breaks_are_found(spark):
