@@ -237,7 +237,8 @@ def check_constraints(t: StoreTables, write_to: str | None = None) -> DataFrame:
     rows = violations(t)
     if write_to is not None:
         rows.write.partitionBy("check_name").parquet(write_to)
-        rows = spark.read.parquet(write_to)
+        # With the schema given, a clean store (no violation, no files) reads as empty.
+        rows = spark.read.schema(rows.schema).parquet(write_to)
     counts = rows.groupBy("table_name", "check_name").agg(F.count(F.lit(1)).alias("violations"))
     applies = spark.createDataFrame(
         [(tb, name) for name, (_, tables) in CHECKS.items() for tb in tables], "table_name string, check_name string")

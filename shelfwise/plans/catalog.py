@@ -24,7 +24,7 @@ from shelfwise.session import scratch_path
 from shelfwise.sinks import export, snapshot
 from shelfwise.sources import database
 from shelfwise.sources.tables import StoreTables
-from shelfwise.streaming.daily_sales import start_daily_sales_stream
+from shelfwise.streaming.daily_sales import read_daily_sales, start_daily_sales_stream
 from shelfwise.streaming.post_sales import SalePosting, start_post_sales_stream
 
 REPORT_DATE = dt.date(2026, 1, 1)
@@ -443,7 +443,7 @@ def daily_sales_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     root = out_dir or scratch_path(spark, "daily-sales-stream")
     start_daily_sales_stream(spark, tables_dir, f"{root}/daily", f"{root}/checkpoint",
                              file_filter="pos_sales*.parquet").awaitTermination()
-    return spark.read.parquet(f"{root}/daily")
+    return read_daily_sales(spark, f"{root}/daily")
 
 
 def post_sales_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ query neither loses nor double-counts receipts.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +32,17 @@ def daily_sales_from_stream(receipts: DataFrame) -> DataFrame:
     )
 
 
+DAILY_SCHEMA = "date date, total_sales bigint, total_revenue decimal(38,2)"
+
+
+def read_daily_sales(spark: SparkSession, output_path: str) -> DataFrame:
+    """The daily table the query keeps; empty before its first receipt."""
+    try:
+        return spark.read.parquet(output_path)
+    except AnalysisException:
+        return spark.createDataFrame([], DAILY_SCHEMA)
+
+
 def start_daily_sales_stream(spark: SparkSession, source_dir: str, output_path: str, checkpoint: str,
                              file_filter: str = "*.parquet", files_per_batch: int | None = None,
                              available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
