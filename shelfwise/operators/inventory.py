@@ -213,20 +213,40 @@ FROM n
 # Sales-based stock reports
 
 
+def _supply_days(stock: str, sold: str, days: int, exact: bool) -> F.Column:
+    """Days of supply at the window's rate: (stock div sold) x days, or with
+    `exact` the fractional stock / sold x days rounded to 2 places."""
+    if exact:
+        return F.round(F.col(stock) * days / F.col(sold), 2)
+    return int_div(stock, sold) * days
+
+
+def _window_rows(t: StoreTables, s: DataFrame, days: int, keep_stale: bool) -> DataFrame:
+    """Products left-joined to their window figures; by default a product
+    whose lines all fall before the window drops out, with `keep_stale` it
+    stays with zero units."""
+    joined = t.products.join(s.select("product_id", F.col(f"kept_{days}").alias("_kept"),
+                                      F.col(f"units_{days}").alias("_units")), "product_id", "left")
+    if keep_stale:
+        return joined
+    return joined.where(F.col("_kept").isNull() | (F.col("_kept") > 0))
+
+
 def predictive_restocking(t: StoreTables, as_of: dt.date, days: int = 7,
-                          summary: DataFrame | None = None) -> DataFrame:
+                          summary: DataFrame | None = None, exact: bool = False,
+                          keep_stale: bool = False) -> DataFrame:
     """Units sold in the last `days` days and days of stock left at that
     rate: (stock div units) x days, or 999 when nothing sold.
 
-    A product whose lines all fall before the window is absent.
+    A product whose lines all fall before the window is absent unless
+    `keep_stale`; `exact` gives fractional days instead of whole windows.
     """
     s = _windowed(t, as_of, days, summary)
-    joined = t.products.join(s.select("product_id", f"kept_{days}", f"units_{days}"), "product_id", "left")
-    kept = joined.where(F.col(f"kept_{days}").isNull() | (F.col(f"kept_{days}") > 0))
-    weekly = F.coalesce(F.col(f"units_{days}"), F.lit(0)).cast("bigint")
+    kept = _window_rows(t, s, days, keep_stale)
+    weekly = F.coalesce(F.col("_units"), F.lit(0)).cast("bigint")
     out = kept.select("product_id", "name", "stock_quantity", "low_stock_threshold", weekly.alias("weekly_sales"))
     remaining = F.when(F.col("weekly_sales") == 0, F.lit(NEVER)).otherwise(
-        int_div("stock_quantity", "weekly_sales") * days)
+        _supply_days("stock_quantity", "weekly_sales", days, exact))
     return out.withColumn("days_remaining", remaining.cast("decimal(20,2)"))
 
 
@@ -461,18 +481,17 @@ FROM (""" + SLOW_MOVING_STOCK_SQL + ")"
 
 
 def stock_turnover(t: StoreTables, as_of: dt.date, days: int = 30, limit: int = 15,
-                   summary: DataFrame | None = None) -> DataFrame:
+                   summary: DataFrame | None = None, exact: bool = False,
+                   keep_stale: bool = False) -> DataFrame:
     """The `limit` products with the most days of supply at the rate of the
     last `days` days, with a turnover band (No Sales / Slow > 90 /
-    Moderate > 30 / Fast). Out-of-stock items have 0 days of supply."""
+    Moderate > 30 / Fast). Out-of-stock items have 0 days of supply.
+    `exact` and `keep_stale` as for `predictive_restocking`."""
     s = _windowed(t, as_of, days, summary)
     joined = (
-        _with_category(t.products, t)
-        .join(s.select("product_id", F.col(f"kept_{days}").alias("_kept"), F.col(f"units_{days}").alias("_units")),
-              "product_id", "left")
-        .where(F.col("_kept").isNull() | (F.col("_kept") > 0))
+        _with_category(_window_rows(t, s, days, keep_stale), t)
         .withColumn("units_sold_30d", F.coalesce("_units", F.lit(0)).cast("bigint"))
-        .withColumn("_q", int_div("stock_quantity", "units_sold_30d") * days)
+        .withColumn("_q", _supply_days("stock_quantity", "units_sold_30d", days, exact))
     )
     units, q = F.col("units_sold_30d"), F.col("_q")
     supply = (F.when(F.col("stock_quantity") == 0, F.lit(0)).when(units == 0, F.lit(NEVER)).otherwise(q)

@@ -35,7 +35,9 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
+        # Leading and trailing spaces are data here (dirty payment methods,
+        # padded names), so CSV must not strip them.
+        return reader.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
     if fmt == "json":
         return reader.json(path)
     raise ValueError(f"unsupported table format: {fmt}")
