@@ -19,14 +19,19 @@ from shelfwise.functions.frames import top_n_per_group
 from shelfwise.sources.tables import StoreTables
 
 
-def list_customers(t: StoreTables) -> DataFrame:
-    """All customers with their contact details, as stored."""
-    return t.customers.select("customer_id", "name", "phone", "email", "address", "created_at")
+def _ordered(df: DataFrame, order_by: str | None) -> DataFrame:
+    return df.orderBy(F.col(order_by).asc_nulls_last(), df.columns[0]) if order_by else df
 
 
-def list_employees(t: StoreTables) -> DataFrame:
+def list_customers(t: StoreTables, order_by: str | None = None) -> DataFrame:
+    """All customers with their contact details, as stored (sorted by
+    `order_by`, e.g. "name" for the counter screen, when given)."""
+    return _ordered(t.customers.select("customer_id", "name", "phone", "email", "address", "created_at"), order_by)
+
+
+def list_employees(t: StoreTables, order_by: str | None = None) -> DataFrame:
     """All employees; only id, name, role and username (no credentials)."""
-    return t.employees.select("employee_id", "name", "role", "username")
+    return _ordered(t.employees.select("employee_id", "name", "role", "username"), order_by)
 
 
 def _per_customer(t: StoreTables) -> DataFrame:

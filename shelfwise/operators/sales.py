@@ -265,3 +265,33 @@ SELECT CAST(row_number() OVER w AS INTEGER) AS row_no,
        month, monthly_revenue, monthly_units
 FROM head WINDOW w AS (ORDER BY category_name, month DESC)
 """
+
+
+def payment_method_mix(t: StoreTables) -> DataFrame:
+    """Receipts and revenue per month and payment method, with each
+    method's share of the month's receipts (rounded half up to one place).
+
+    Tills send methods in varying case and spacing, so a method is grouped
+    by its trimmed upper-case form; a missing method shows as 'UNKNOWN' and
+    receipts without a time fall in a month of null. The share is taken
+    over the aggregated rows (one per month and method), so the window is
+    tiny whatever the number of receipts.
+    """
+    method = F.coalesce(F.upper(F.trim("payment_method")), F.lit("UNKNOWN"))
+    per = t.receipts().groupBy(F.date_format("sale_time", "yyyy-MM").alias("month"), method.alias("payment_method")) \
+        .agg(F.count(F.lit(1)).alias("receipts"), F.sum("total_amount").alias("revenue"))
+    month_total = F.sum("receipts").over(Window.partitionBy("month"))
+    return per.select("month", "payment_method", "receipts", F.col("revenue").cast("decimal(38,2)"),
+                      ratio_half_up(F.col("receipts") * 100, month_total, 1).cast("decimal(10,1)")
+                      .alias("receipt_share_pct"))
+
+
+PAYMENT_METHOD_MIX_SQL = """
+WITH p AS (SELECT strftime(sale_time, '%Y-%m') AS month, COALESCE(upper(trim(payment_method)), 'UNKNOWN') AS payment_method,
+                  COUNT(*) AS receipts, SUM(total_amount) AS revenue
+           FROM (SELECT DISTINCT * FROM pos_sales) GROUP BY 1, 2)
+SELECT month, payment_method, receipts, revenue,
+       CAST((2 * receipts * 1000 + SUM(receipts) OVER (PARTITION BY month)) // (2 * SUM(receipts) OVER (PARTITION BY month)) AS DECIMAL(38,0)) / 10
+         AS receipt_share_pct
+FROM p
+"""

@@ -83,6 +83,10 @@ def category_trend_head(spark: SparkSession, tables_dir: str, as_of: dt.date = R
     return sales.category_trend_head(_t(spark, tables_dir), as_of, months, n)
 
 
+def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.payment_method_mix(_t(spark, tables_dir))
+
+
 # Inventory
 
 def view_products(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ CASES = {
     "sale_details": (lambda t: sales.sale_details(t), sales.SALE_DETAILS_SQL),
     "category_monthly_trends": (lambda t: sales.category_monthly_trends(t, AS_OF), sales.CATEGORY_MONTHLY_TRENDS_SQL),
     "category_trend_head": (lambda t: sales.category_trend_head(t, AS_OF), sales.CATEGORY_TREND_HEAD_SQL),
+    "payment_method_mix": (lambda t: sales.payment_method_mix(t), sales.PAYMENT_METHOD_MIX_SQL),
 }
 
 
