@@ -92,3 +92,14 @@ def elapsed_days(since: Column, until: Column) -> Column:
     30 July 10:00 to 2 August 00:00 is 2 (not the calendar difference 3).
     """
     return F.timestamp_diff("DAY", since, until).cast("bigint")
+
+
+def safe_double(c: Column) -> Column:
+    """A number as double, 0.0 when it is missing or not a number (text
+    such as 'n/a' in a score column must not fail a report)."""
+    return F.coalesce(c.try_cast("double"), F.lit(0.0))
+
+
+def safe_product(a: Column, b: Column) -> Column:
+    """a x b, 0 when either is missing."""
+    return F.coalesce(a * b, F.lit(0))

@@ -15,7 +15,10 @@ batch that Spark replays after a failure rewrites the same files:
 * `verdicts/batch_id=N`: reason (null when accepted) and total per request;
 * `receipts/`, `lines/`, `rejected/`, `sold/` per batch: the receipts and
   lines appended, the rejected requests with their reason and the units
-  taken from each product.
+  taken from each product;
+* `taken/batch_id=N`: units taken per product by all batches up to N, so
+  the stock a batch starts from is one read of the previous snapshot rather
+  than a sum over the whole history.
 
 A request whose sale_id later turns up again with different content becomes
 a 'duplicate sale_id' after the fact. The batch that brings the conflicting
@@ -114,22 +117,46 @@ class SalePosting:
             "batch_id", (F.col("sale_id") * 1000 + F.row_number().over(w)).alias("sale_item_id"), "sale_id",
             "product_id", F.col("quantity").cast("int").alias("quantity"), F.col("price").alias("unit_price"),
             (F.col("quantity") * F.col("price")).cast("decimal(12,2)").alias("subtotal")), "lines", batch_ids)
-        self._write_batches(lines.groupBy("batch_id", "product_id").agg(F.sum("quantity").alias("quantity")),
-                            "sold", batch_ids)
+        sold = lines.groupBy("batch_id", "product_id").agg(F.sum("quantity").alias("quantity"))
+        self._write_batches(sold, "sold", batch_ids)
+        self._write_taken(first_batch, batch_ids)
         self._write_batches(decided.where(F.col("reason").isNotNull()).select(
             "batch_id", "sale_id", "received_at", "payment_method", "customer_id", "employee_id", "reason"),
             "rejected", batch_ids)
         decided.unpersist()
 
+    def _taken_before(self, batch_id: int) -> DataFrame | None:
+        """Units taken per product by all batches before `batch_id`: the
+        newest cumulative snapshot written before it (one read, however
+        long the stream has run)."""
+        taken = self._read("taken")
+        if taken is None:
+            return None
+        latest = taken.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+        if latest is None:
+            return None
+        return taken.where(F.col("batch_id") == latest).select("product_id", "quantity")
+
+    def _write_taken(self, first_batch: int, batch_ids: list[int]) -> None:
+        """Cumulative units taken per product after each rewritten batch."""
+        sold = self._read("sold")
+        running = self._taken_before(first_batch)
+        for k in batch_ids:
+            parts = [sold.where(F.col("batch_id") == k).select("product_id", "quantity")]
+            if running is not None:
+                parts.append(running)
+            total = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+            total.groupBy("product_id").agg(F.sum("quantity").alias("quantity")).write.mode("overwrite").parquet(
+                f"{self.state}/taken/batch_id={k}")
+            running = self.spark.read.parquet(f"{self.state}/taken/batch_id={k}")
+
     def _stock_before(self, first_batch: int) -> DataFrame:
         """Products with the stock left by the batches before `first_batch`."""
-        sold = self._read("sold")
         products = self.t.products
-        if sold is None:
+        taken = self._taken_before(first_batch)
+        if taken is None:
             return products
-        taken = (sold.where(F.col("batch_id") < first_batch)
-                 .groupBy("product_id").agg(F.sum("quantity").alias("_taken")))
-        return (products.join(taken, "product_id", "left")
+        return (products.join(taken.withColumnRenamed("quantity", "_taken"), "product_id", "left")
                 .withColumn("stock_quantity", F.col("stock_quantity") - F.coalesce("_taken", F.lit(0)))
                 .drop("_taken"))
 
@@ -144,11 +171,10 @@ class SalePosting:
 
     def closing_products(self) -> DataFrame:
         """Products with stock reduced by every accepted request so far."""
-        sold = self._read("sold")
-        if sold is None:
+        taken = self._taken_before(1 << 62)
+        if taken is None:
             return self.t.products
-        taken = sold.groupBy("product_id").agg(F.sum("quantity").alias("_taken"))
-        return (self.t.products.join(taken, "product_id", "left")
+        return (self.t.products.join(taken.withColumnRenamed("quantity", "_taken"), "product_id", "left")
                 .withColumn("stock_quantity",
                             (F.col("stock_quantity") - F.coalesce("_taken", F.lit(0))).cast("int"))
                 .select(*self.t.products.columns))

@@ -42,6 +42,7 @@ def test_hand_made_breaks_are_found(spark):
     def df(schema, rows):
         return spark.createDataFrame(rows, schema)
 
+    # Made-up rows, each breaking one rule.
     t = StoreTables.of(
         categories=df(S.CATEGORIES, [(1, "Dairy", None), (2, "Dairy", "dup name")]),
         suppliers=df(S.SUPPLIERS, [(1, "Acme", None, None, None, None, 101, None)]),

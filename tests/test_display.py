@@ -34,3 +34,13 @@ def test_summaries_agree_with_their_reports(spark):
     pricing = inventory.clearance_pricing(t, AS_OF)
     assert c["candidates"] == pricing.count()
     assert c["total_potential_revenue"] == pricing.agg(F.sum("potential_revenue")).first()[0]
+
+
+def test_safe_conversions(spark):
+    from shelfwise.functions.columns import safe_double, safe_product
+
+    df = spark.createDataFrame([("12.5", 2, Decimal("1.50")), ("n/a", None, Decimal("2.00")), (None, 3, None)],
+                               "score string, qty int, price decimal(12,2)")
+    rows = df.select(safe_double(F.col("score")).alias("s"),
+                     safe_product(F.col("qty"), F.col("price")).alias("v")).collect()
+    assert [(r["s"], float(r["v"])) for r in rows] == [(12.5, 3.0), (0.0, 0.0), (0.0, 0.0)]
