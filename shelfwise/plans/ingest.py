@@ -55,18 +55,20 @@ def ingest_table(df: DataFrame, table: str) -> DataFrame:
 
 def ingest_store_tables(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = "parquet",
                         tables=tuple(SCHEMAS)) -> DataFrame:
-    """Write `<out_dir>/clean/<table>` and `<out_dir>/quarantine/<table>`
-    (rows with `table_name` and `broken_rule`) for every table, and return
-    per table: rows_read, duplicates, quarantined, clean."""
+    """Write `<out_dir>/clean/<table>.parquet` and
+    `<out_dir>/quarantine/<table>.parquet` (rows with `table_name` and
+    `broken_rule`) for every table, and return per table: rows_read,
+    duplicates, quarantined, clean. The clean folder is itself a store
+    folder: `StoreTables.read(spark, f"{out_dir}/clean", deduplicated=True)`."""
     root = out_dir.rstrip("/")
 
     def one(table: str) -> tuple:
         flagged = ingest_table(read_table(spark, raw_dir, table, fmt), table).persist(StorageLevel.MEMORY_AND_DISK)
         cols = list(SCHEMAS[table].names)
-        flagged.where(F.col("_rule").isNull()).select(*cols).write.parquet(f"{root}/clean/{table}")
+        flagged.where(F.col("_rule").isNull()).select(*cols).write.parquet(f"{root}/clean/{table}.parquet")
         (flagged.where(F.col("_rule").isNotNull())
          .select(*cols, F.lit(table).alias("table_name"), F.col("_rule").alias("broken_rule"))
-         .write.parquet(f"{root}/quarantine/{table}"))
+         .write.parquet(f"{root}/quarantine/{table}.parquet"))
         row = flagged.agg(
             F.sum("_copies").alias("rows_read"), F.sum(F.col("_copies") - 1).alias("duplicates"),
             F.count_if(F.col("_rule").isNotNull()).alias("quarantined"),

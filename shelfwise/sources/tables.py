@@ -47,17 +47,23 @@ class StoreTables:
     """The ten store tables as DataFrames, read on first use."""
 
     def __init__(self, spark: SparkSession | None, root: str | None, fmt: str = "parquet",
-                 frames: Mapping[str, DataFrame] | None = None):
+                 frames: Mapping[str, DataFrame] | None = None, deduplicated: bool = False):
         self.spark = spark
         self.root = root
         self.fmt = fmt
+        self.deduplicated = deduplicated
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._derived: dict[str, DataFrame] = {}
 
     @classmethod
-    def read(cls, spark: SparkSession, root: str, fmt: str = "parquet") -> "StoreTables":
-        """Tables stored as `<root>/<name>.<fmt>`."""
-        return cls(spark, root, fmt)
+    def read(cls, spark: SparkSession, root: str, fmt: str = "parquet", deduplicated: bool = False) -> "StoreTables":
+        """Tables stored as `<root>/<name>.<fmt>`.
+
+        `deduplicated=True` declares that no row is stored twice (tables
+        written by `ingest_store_tables`), so receipts and lines are used as
+        they are and reports skip the de-duplication shuffle.
+        """
+        return cls(spark, root, fmt, deduplicated=deduplicated)
 
     @classmethod
     def of(cls, **frames: DataFrame) -> "StoreTables":
@@ -76,8 +82,7 @@ class StoreTables:
         """A copy with some tables replaced, e.g. by the output of a maintenance job."""
         merged = {name: self.table(name) for name in self._frames}
         merged.update(frames)
-        out = StoreTables(self.spark, self.root, self.fmt, merged)
-        return out
+        return StoreTables(self.spark, self.root, self.fmt, merged, self.deduplicated)
 
     @property
     def categories(self) -> DataFrame:
@@ -122,7 +127,8 @@ class StoreTables:
     def receipts(self) -> DataFrame:
         """`pos_sales` once per sale_id (re-delivered copies are identical rows)."""
         if "receipts" not in self._derived:
-            self._derived["receipts"] = self.pos_sales.dropDuplicates(["sale_id"])
+            self._derived["receipts"] = (self.pos_sales if self.deduplicated
+                                         else self.pos_sales.dropDuplicates(["sale_id"]))
         return self._derived["receipts"]
 
     def lines(self) -> DataFrame:
@@ -135,6 +141,7 @@ class StoreTables:
         the largest table is shuffled once instead of twice.
         """
         if "lines" not in self._derived:
-            self._derived["lines"] = self.sale_items.repartition("sale_id").dropDuplicates(
-                ["sale_id", "sale_item_id"])
+            self._derived["lines"] = (self.sale_items if self.deduplicated
+                                      else self.sale_items.repartition("sale_id").dropDuplicates(
+                                          ["sale_id", "sale_item_id"]))
         return self._derived["lines"]

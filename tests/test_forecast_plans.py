@@ -44,10 +44,10 @@ def test_forecast_has_every_product_and_day(spark):
 def test_ingest_counts_match_sql(spark, folder, tmp_path):
     out = ingest_store_tables(spark, data_path(folder), str(tmp_path / "clean"))
     compare(out, duck(data_path(folder)), INGEST_STORE_TABLES_SQL)
-    back = spark.read.parquet(str(tmp_path / "clean" / "clean" / "pos_sales"))
+    back = spark.read.parquet(str(tmp_path / "clean" / "clean" / "pos_sales.parquet"))
     stats = {r["table_name"]: r for r in out.collect()}
     assert back.count() == stats["pos_sales"]["clean"]
-    q = spark.read.parquet(str(tmp_path / "clean" / "quarantine" / "sale_items"))
+    q = spark.read.parquet(str(tmp_path / "clean" / "quarantine" / "sale_items.parquet"))
     assert q.where(F.col("broken_rule").isNull()).count() == 0
 
 
@@ -101,3 +101,19 @@ def test_snapshot_reads_back_equal(spark, tmp_path):
         copy = spark.read.parquet(str(tmp_path / "snap" / name))
         assert out[name] == t.table(name).count()
         assert copy.exceptAll(t.table(name)).count() == 0 and t.table(name).exceptAll(copy).count() == 0
+
+
+def test_reports_on_ingested_tables_skip_dedup_and_agree(spark, tmp_path):
+    root = tmp_path / "ingested"
+    ingest_store_tables(spark, data_path("sf0.01"), str(root))
+    clean = root / "clean"
+    raw = StoreTables.read(spark, data_path("sf0.01"))
+    ingested = StoreTables.read(spark, str(clean), deduplicated=True)
+    # Ingestion also quarantines rows breaking column rules, so compare a
+    # report whose inputs have none of those: per-day receipt counts of
+    # receipts with a valid payment method and total.
+    valid = "payment_method IN ('CASH', 'CARD', 'UPI', 'WALLET') AND total_amount >= 0"
+    a = sales.daily_sales_report(StoreTables.of(pos_sales=raw.pos_sales.where(valid)))
+    b = sales.daily_sales_report(ingested)
+    assert sorted(a.collect(), key=str) == sorted(b.collect(), key=str)
+    assert ingested.receipts() is ingested.pos_sales
