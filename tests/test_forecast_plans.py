@@ -117,3 +117,16 @@ def test_reports_on_ingested_tables_skip_dedup_and_agree(spark, tmp_path):
     b = sales.daily_sales_report(ingested)
     assert sorted(a.collect(), key=str) == sorted(b.collect(), key=str)
     assert ingested.receipts() is ingested.pos_sales
+
+
+def test_restock_plan_orders_the_shortfall(spark):
+    import math
+
+    t = StoreTables.read(spark, data_path("sf0.01"))
+    fc = {r["product_id"]: r["f"] for r in
+          forecast.demand_forecast(t, AS_OF).groupBy("product_id").agg(F.sum("forecast_units").alias("f")).collect()}
+    stock = {r["product_id"]: r["stock_quantity"] for r in t.products.collect()}
+    plan = {r["product_id"]: r["order_units"] for r in forecast.restock_plan(t, AS_OF).collect()}
+    assert plan.keys() == stock.keys()
+    for pid, units in plan.items():
+        assert units == max(math.ceil(fc[pid] - stock[pid] - 1e-9), 0)
