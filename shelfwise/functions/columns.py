@@ -13,12 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def money(c: Column | str, precision: int = 38) -> Column:
-    """Cast to a decimal with two places (the unit of money in the store)."""
-    col = F.col(c) if isinstance(c, str) else c
-    return col.cast(f"decimal({precision},2)")
-
-
 def ts_literal(value: dt.date | dt.datetime) -> Column:
     """A TIMESTAMP_NTZ literal; a date becomes its midnight.
 

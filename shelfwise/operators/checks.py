@@ -66,17 +66,11 @@ FOREIGN_KEYS = {
 }
 
 
-def _failing_columns(df: DataFrame, table: str, tests: dict[str, Column], extra: dict[str, Column] | None = None
-                     ) -> DataFrame:
-    """(table_name, column_name, row_id[, extra...]) for each column whose
-    test fails, in one pass over `df`."""
+def _failing_columns(df: DataFrame, table: str, tests: dict[str, Column]) -> DataFrame:
+    """(table_name, column_name, row_id) for each column whose test fails,
+    in one pass over `df`."""
     key = KEYS[table]
-    extra = extra or {}
-    structs = [
-        F.when(fails, F.struct(F.lit(col).alias("column_name"),
-                               *[e.alias(name) for name, e in extra.get(col, {}).items()]))
-        for col, fails in tests.items()
-    ]
+    structs = [F.when(fails, F.struct(F.lit(col).alias("column_name"))) for col, fails in tests.items()]
     failing = F.filter(F.array(*structs), lambda x: x.isNotNull())
     return (
         df.where(F.size(failing) > 0)
