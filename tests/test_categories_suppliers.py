@@ -46,3 +46,16 @@ def test_approx_transactions_within_five_percent(spark, folder):
     assert set(approx) == set(exact)
     for k, v in exact.items():
         assert abs(approx[k] - v) <= 0.05 * v, (k, approx[k], v)
+
+
+def test_category_shares_add_up_to_the_known_part_of_the_catalogue(spark):
+    from pyspark.sql import functions as F
+
+    t = StoreTables.read(spark, data_path("odd"))
+    shares = cat.category_inventory_share(t)
+    n = shares.where("value_percentage IS NOT NULL").count()
+    total = shares.agg(F.sum("value_percentage")).first()[0]
+    known = t.products.join(t.categories, "category_id", "left_semi").agg(
+        F.sum(F.col("stock_quantity") * F.col("price"))).first()[0]
+    everything = t.products.agg(F.sum(F.col("stock_quantity") * F.col("price"))).first()[0]
+    assert abs(float(total) - float(known) * 100 / float(everything)) <= 0.005 * n
