@@ -46,3 +46,22 @@ def restock_plan(t: StoreTables, as_of: dt.date, horizon: int = 7, weeks: int =
     need = F.greatest(F.ceil(F.col("forecast_units") - F.col("stock_quantity")), F.lit(0)).cast("bigint")
     return t.products.select("product_id", "name", "stock_quantity").join(total, "product_id").select(
         "product_id", "name", "stock_quantity", "forecast_units", need.alias("order_units"))
+
+
+DEMAND_FORECAST_SQL = """
+WITH s AS (SELECT DISTINCT * FROM pos_sales
+           WHERE sale_time >= TIMESTAMP '2025-12-04 00:00:00' AND sale_time < TIMESTAMP '2026-01-01 00:00:00'),
+w AS (SELECT l.product_id, dayofweek(s.sale_time) AS wd, SUM(l.quantity) / 4.0 AS f
+      FROM (SELECT DISTINCT * FROM sale_items) l JOIN s ON l.sale_id = s.sale_id GROUP BY 1, 2),
+g AS (SELECT p.product_id, CAST(d AS DATE) AS forecast_date
+      FROM products p, range(TIMESTAMP '2026-01-01', TIMESTAMP '2026-01-08', INTERVAL 1 DAY) t(d))
+SELECT g.product_id, g.forecast_date, COALESCE(w.f, 0.0) AS forecast_units
+FROM g LEFT JOIN w ON g.product_id = w.product_id AND w.wd = dayofweek(g.forecast_date)
+"""
+
+RESTOCK_PLAN_SQL = """
+WITH f AS (SELECT product_id, SUM(forecast_units) AS forecast_units FROM (""" + DEMAND_FORECAST_SQL + """) GROUP BY 1)
+SELECT p.product_id, p.name, p.stock_quantity, f.forecast_units,
+       GREATEST(CAST(ceil(f.forecast_units - p.stock_quantity) AS BIGINT), 0) AS order_units
+FROM products p JOIN f ON p.product_id = f.product_id
+"""

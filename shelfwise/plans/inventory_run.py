@@ -47,3 +47,10 @@ def inventory_optimization_run(t: StoreTables, as_of: dt.date, out_dir: str) ->
     # The reports only share the pinned inputs, so they are written side by side.
     counts = run_concurrently({name: (lambda n=name: store(n)) for name in REPORTS})
     return spark.createDataFrame([(name, counts[name]) for name in REPORTS], "report_name string, row_count bigint")
+
+
+INVENTORY_OPTIMIZATION_RUN_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS report_name, COUNT(*) AS row_count FROM ({sql})"
+    for name, sql in [("dead_stock", inv.DEAD_STOCK_SQL), ("slow_moving_stock", inv.SLOW_MOVING_STOCK_SQL),
+                      ("inventory_age", inv.INVENTORY_AGE_SQL), ("clearance_pricing", inv.CLEARANCE_PRICING_SQL),
+                      ("stock_turnover", inv.STOCK_TURNOVER_SQL), ("inventory_metrics", inv.INVENTORY_METRICS_SQL)])

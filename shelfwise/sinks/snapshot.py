@@ -23,3 +23,7 @@ def snapshot_tables(t: StoreTables, snapshot_dir: str, tables=BACKED_UP) -> Data
 
     written = run_concurrently({name: (lambda n=name: copy(n)) for name in tables})
     return spark.createDataFrame([(name, written[name]) for name in tables], "table_name string, rows_written bigint")
+
+
+SNAPSHOT_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS rows_written FROM {name}" for name in BACKED_UP)

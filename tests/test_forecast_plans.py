@@ -130,3 +130,18 @@ def test_restock_plan_orders_the_shortfall(spark):
     assert plan.keys() == stock.keys()
     for pid, units in plan.items():
         assert units == max(math.ceil(fc[pid] - stock[pid] - 1e-9), 0)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_forecast_and_plan_match_sql(spark, folder):
+    t = StoreTables.read(spark, data_path(folder))
+    compare(forecast.demand_forecast(t, AS_OF), duck(data_path(folder)), forecast.DEMAND_FORECAST_SQL)
+    compare(forecast.restock_plan(t, AS_OF), duck(data_path(folder)), forecast.RESTOCK_PLAN_SQL)
+
+
+def test_inventory_run_counts_match_sql(spark, tmp_path):
+    from shelfwise.plans.inventory_run import INVENTORY_OPTIMIZATION_RUN_SQL
+
+    t = StoreTables.read(spark, data_path("odd"))
+    out = inventory_optimization_run(t, AS_OF, str(tmp_path / "run"))
+    compare(out, duck(data_path("odd")), INVENTORY_OPTIMIZATION_RUN_SQL)
