@@ -44,3 +44,13 @@ def test_safe_conversions(spark):
     rows = df.select(safe_double(F.col("score")).alias("s"),
                      safe_product(F.col("qty"), F.col("price")).alias("v")).collect()
     assert [(r["s"], float(r["v"])) for r in rows] == [(12.5, 3.0), (0.0, 0.0), (0.0, 0.0)]
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    from shelfwise.__main__ import main
+
+    out = tmp_path / "by_date"
+    assert main(["sales_by_date", data_path("sf0.01"), "--param", "as_of=2025-12-28", "--param", "days=3",
+                 "--out", str(out)]) == 0
+    dates = sorted(r["sale_date"] for r in spark.read.parquet(str(out)).collect())
+    assert dates[0] == dt.date(2025, 12, 25)
