@@ -15,8 +15,12 @@ T = TypeVar("T")
 # Settings every job of the library relies on. Adaptive execution re-plans
 # joins and coalesces shuffle partitions from runtime sizes and splits skewed
 # join partitions; timestamps are stored without a zone, so the session zone
-# only matters for display and is pinned to UTC.
+# only matters for display and is pinned to UTC. Streaming state (every
+# sale_id seen by the daily-sales stream) lives in RocksDB on local disk,
+# backed by the checkpoint, instead of on the executors' heap.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

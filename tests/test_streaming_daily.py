@@ -39,3 +39,21 @@ def test_stream_with_restarts_equals_batch_report(spark, tmp_path):
     got = sorted(spark.read.parquet(out).collect(), key=key)
     want = sorted(sales.daily_sales_report(StoreTables.read(spark, data_path("odd"))).collect(), key=key)
     assert got == want
+
+
+def test_stream_runs_on_the_library_session_settings(spark, tmp_path):
+    """The library's default settings (RocksDB state) are valid for the stream."""
+    from shelfwise.session import DEFAULT_CONF
+
+    provider = DEFAULT_CONF["spark.sql.streaming.stateStore.providerClass"]
+    old = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
+    try:
+        out, ckpt = str(tmp_path / "daily"), str(tmp_path / "ckpt")
+        start_daily_sales_stream(spark, data_path("sf0.01"), out, ckpt, file_filter="pos_sales.parquet").awaitTermination()
+        got = {r["date"]: r["total_sales"] for r in spark.read.parquet(out).collect()}
+        want = {r["date"]: r["total_sales"] for r in
+                sales.daily_sales_report(StoreTables.read(spark, data_path("sf0.01"))).collect()}
+        assert got == want
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", old)
