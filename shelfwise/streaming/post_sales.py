@@ -78,7 +78,11 @@ class SalePosting:
                  .withColumn("_h", F.xxhash64(*REQUEST_COLUMNS)))
         log = self._read("requests")
         if log is not None:
-            log = log.where(F.col("batch_id") < batch_id)
+            # Only logged requests sharing a sale_id with the batch can be
+            # identical to one of its rows: a semi join with the batch's
+            # (small) set of ids keeps this independent of the history size.
+            log = (log.where(F.col("batch_id") < batch_id)
+                   .join(fresh.select("sale_id").distinct(), "sale_id", "left_semi"))
             same = [fresh[c].eqNullSafe(log[c]) for c in REQUEST_COLUMNS]
             cond = (fresh["sale_id"] == log["sale_id"]) & (fresh["_h"] == log["_h"])
             for s in same:
@@ -99,8 +103,11 @@ class SalePosting:
         affected = everything.where(F.col("batch_id") >= first_batch)
         batch_ids = list(range(first_batch, batch_id + 1))
         stock = self._stock_before(first_batch)
+        # Duplicate sale_ids are judged against every logged request with the
+        # same id, read through a semi join with the affected ids only.
+        same_ids = everything.join(affected.select("sale_id").distinct(), "sale_id", "left_semi")
         prepared = prepare_requests(affected, stock, self.t.customers, self.t.pos_sales,
-                                    all_requests=everything.select(*REQUEST_COLUMNS))
+                                    all_requests=same_ids.select(*REQUEST_COLUMNS))
         decided = sequential_verdicts(prepared.requests,
                                       prepared.lines.select("sale_id", "product_id", "quantity", "stock_quantity"),
                                       "_order", BUCKET).cache()
