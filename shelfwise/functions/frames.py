@@ -56,7 +56,7 @@ def exclusive_running_sum(df: DataFrame, part: str, order_num: str, tie: str, va
     bucket's offset, and the running sum inside a bucket is a window over
     (part, bucket) only.
     """
-    bucketed = df.withColumn("_bucket", F.floor(F.col(order_num) / F.lit(width)))
+    bucketed = df.withColumn("_bucket", F.expr(f"`{order_num}` div {int(width)}"))
     totals = bucketed.groupBy(part, "_bucket").agg(F.sum(value).alias("_bucket_total"))
     before = Window.partitionBy(part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(part, "_bucket",
