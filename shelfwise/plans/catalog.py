@@ -426,9 +426,13 @@ def post_sales_sequential(spark: SparkSession, tables_dir: str, out_dir: str | N
 # Storage
 
 def export_report(spark: SparkSession, tables_dir: str, fmt: str = "csv", out_dir: str | None = None,
-                  report=sales.category_sales_report) -> DataFrame:
-    """Exports a report (by default revenue by category) below `out_dir`."""
-    return export.export_report(report(_t(spark, tables_dir)), out_dir or scratch_path(spark, f"export-{fmt}"), fmt)
+                  report: str = "category_sales_report") -> DataFrame:
+    """Exports the result of the catalog job named `report` (by default
+    revenue by category) below `out_dir` as csv, json or markdown."""
+    job = globals().get(report)
+    if job is None or report in ("export_report", "import_from_database") or report.startswith("_"):
+        raise ValueError(f"unknown report: {report!r}")
+    return export.export_report(job(spark, tables_dir), out_dir or scratch_path(spark, f"export-{fmt}"), fmt)
 
 
 def snapshot_tables(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None) -> DataFrame:
