@@ -201,6 +201,25 @@ def apply_clearance_prices(t: StoreTables) -> JobResult:
     return JobResult(report, {"products": products}, rejected)
 
 
+def apply_recommended_clearance(t: StoreTables, as_of: dt.date) -> JobResult:
+    """Set every clearance candidate's price to its recommended clearance
+    price (see `inventory.clearance_pricing`) and report old price, new
+    price and discount percent, as `apply_clearance_prices` does for
+    requested prices."""
+    from shelfwise.operators.inventory import clearance_pricing
+
+    new = clearance_pricing(t, as_of).select("product_id", F.col("recommended_price").alias("new_price"))
+    old, price = F.col("price"), F.col("new_price")
+    pct = F.when(old == 0, F.lit(None)).otherwise(ratio_half_up((old - price) * 100, old, 1))
+    report = t.products.join(new, "product_id").select(
+        "product_id", "name", old.alias("old_price"), price.cast("decimal(12,2)").alias("new_price"),
+        pct.cast("decimal(10,1)").alias("discount_pct"))
+    products = (t.products.join(new, "product_id", "left")
+                .withColumn("price", F.coalesce(F.col("new_price"), F.col("price")).cast("decimal(12,2)"))
+                .select(*t.products.columns))
+    return JobResult(report, {"products": products})
+
+
 def _delete_people(t: StoreTables, action: str, people: DataFrame, key: str) -> JobResult:
     accepted, rejected = _accept(t, action, people, key, None, f"unknown {key.split('_')[0]}")
     deleted = accepted.select(F.col("target_id").alias(key)).distinct().withColumn("_deleted", F.lit(True))

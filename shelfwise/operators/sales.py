@@ -186,10 +186,18 @@ LEFT JOIN employees e ON s.employee_id = e.employee_id
 """
 
 
-def sale_details(t: StoreTables) -> DataFrame:
-    """Every line with its product name; a missing subtotal shows as 0."""
+def sale_details(t: StoreTables, sale_ids: DataFrame | None = None) -> DataFrame:
+    """Every line with its product name; a missing subtotal shows as 0.
+
+    With `sale_ids` (a DataFrame with a sale_id column) only those receipts'
+    lines are returned, selected by a semi join, so any number of receipts
+    can be looked up at once.
+    """
+    lines = t.lines()
+    if sale_ids is not None:
+        lines = lines.join(sale_ids.select("sale_id"), "sale_id", "left_semi")
     return (
-        t.lines()
+        lines
         .join(t.products.select("product_id", F.col("name").alias("product_name")), "product_id")
         .select("sale_id", "sale_item_id", "product_id", "product_name", "quantity", "unit_price",
                 F.coalesce("subtotal", F.lit(0).cast("decimal(12,2)")).alias("subtotal"))

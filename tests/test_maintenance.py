@@ -78,3 +78,24 @@ def test_rejected_requests_carry_a_reason(spark, tmp_path):
     res.write(str(tmp_path / "prices"))
     back = spark.read.parquet(str(tmp_path / "prices" / "products"))
     assert back.count() == t.products.count()
+
+
+def test_recommended_clearance_prices_are_applied(spark):
+    from shelfwise.operators import inventory
+
+    t = StoreTables.read(spark, data_path("sf0.01"))
+    res = m.apply_recommended_clearance(t, AS_OF)
+    want = {r["product_id"]: r["recommended_price"] for r in inventory.clearance_pricing(t, AS_OF).collect()}
+    got = {r["product_id"]: r["price"] for r in res.tables["products"].collect()}
+    assert all(got[p] == price for p, price in want.items())
+    assert res.report.count() == len(want)
+
+
+def test_sale_details_for_chosen_receipts(spark):
+    from shelfwise.operators import sales
+
+    t = StoreTables.read(spark, data_path("odd"))
+    ids = t.pos_sales.select("sale_id").limit(5)
+    chosen = {r["sale_id"] for r in ids.collect()}
+    rows = sales.sale_details(t, spark.createDataFrame([(i,) for i in chosen], "sale_id long")).collect()
+    assert rows and {r["sale_id"] for r in rows} <= chosen
