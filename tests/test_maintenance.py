@@ -99,3 +99,17 @@ def test_sale_details_for_chosen_receipts(spark):
     chosen = {r["sale_id"] for r in ids.collect()}
     rows = sales.sale_details(t, spark.createDataFrame([(i,) for i in chosen], "sale_id long")).collect()
     assert rows and {r["sale_id"] for r in rows} <= chosen
+
+
+def test_append_to_adds_rows_to_the_tables_folder(spark, tmp_path):
+    from shelfwise.operators import posting
+
+    t = StoreTables.read(spark, data_path("sf0.01"))
+    store = tmp_path / "store"
+    t.pos_sales.write.parquet(str(store / "pos_sales.parquet"))
+    t.sale_items.write.parquet(str(store / "sale_items.parquet"))
+    res = posting.post_sales(t)
+    res.append_to(str(store))
+    after = StoreTables.read(spark, str(store))
+    assert after.pos_sales.count() == t.pos_sales.count() + res.appended["pos_sales"].count()
+    assert after.sale_items.count() == t.sale_items.count() + res.appended["sale_items"].count()
