@@ -28,8 +28,10 @@ def notification_feed(t: StoreTables, limit: int = 50) -> DataFrame:
     first) with the name of their product."""
     newest = t.notifications.orderBy(F.col("created_at").desc_nulls_last(),
                                      F.col("notification_id").desc()).limit(limit)
+    # `newest` has at most `limit` rows, so it is broadcast and the product
+    # table is streamed past it (right join): products are never shuffled.
     names = t.products.select("product_id", F.col("name").alias("product_name"))
-    return newest.join(names, "product_id", "left").select(
+    return names.join(F.broadcast(newest), "product_id", "right").select(
         "notification_id", "message", "status", "notification_type", "created_at", "product_name")
 
 

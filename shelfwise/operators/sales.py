@@ -167,14 +167,15 @@ def recent_sales(t: StoreTables, limit: int = 50) -> DataFrame:
         .orderBy(F.col("sale_time").desc_nulls_last(), F.col("sale_id").asc())
         .limit(limit)
     )
+    # `newest` has at most `limit` rows (a proven bound), so it is the side
+    # that is broadcast; the people tables are streamed past it with a right
+    # join, never shuffled, however large they grow.
     customers = t.customers.select("customer_id", F.col("name").alias("_customer"))
     employees = t.employees.select("employee_id", F.col("name").alias("employee_name"))
-    return (
-        newest.join(customers, "customer_id", "left")
-        .join(employees, "employee_id", "left")
-        .select("sale_id", "sale_time", "total_amount", "payment_method",
-                F.coalesce("_customer", F.lit("Walk-in")).alias("customer_name"), "employee_name")
-    )
+    named = customers.join(F.broadcast(newest), "customer_id", "right")
+    named = employees.join(F.broadcast(named), "employee_id", "right")
+    return named.select("sale_id", "sale_time", "total_amount", "payment_method",
+                        F.coalesce("_customer", F.lit("Walk-in")).alias("customer_name"), "employee_name")
 
 
 RECENT_SALES_SQL = """
