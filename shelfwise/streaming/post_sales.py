@@ -114,7 +114,7 @@ class SalePosting:
         verdicts = decided.select("batch_id", "sale_id", "_order", "reason", "_total")
         self._write_batches(verdicts, "verdicts", batch_ids)
         accepted = decided.where(F.col("reason").isNull())
-        lines = prepared.lines.join(accepted.select("sale_id", "batch_id", "_order"), "sale_id")
+        lines = prepared.lines.join(accepted.select("sale_id", "batch_id", "_order"), "sale_id").cache()
         w = Window.partitionBy("sale_id").orderBy("product_id")
         self._write_batches(accepted.select(
             "batch_id", "sale_id", F.col("received_at").alias("sale_time"),
@@ -130,6 +130,7 @@ class SalePosting:
         self._write_batches(decided.where(F.col("reason").isNotNull()).select(
             "batch_id", "sale_id", "received_at", "payment_method", "customer_id", "employee_id", "reason"),
             "rejected", batch_ids)
+        lines.unpersist()
         decided.unpersist()
 
     def _taken_before(self, batch_id: int) -> DataFrame | None:
