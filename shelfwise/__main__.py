@@ -1,5 +1,6 @@
 """Run one job of the catalog from the command line (or spark-submit).
 
+    python -m shelfwise --list
     python -m shelfwise dead_stock /data/store --out /data/reports/dead_stock
     python -m shelfwise sales_by_date /data/store --param as_of=2026-01-01 --param days=30 --show 20
 
@@ -24,6 +25,21 @@ def _jobs() -> dict:
             if fn.__module__ == catalog.__name__ and not name.startswith("_")}
 
 
+def _summary(fn) -> str:
+    """First line of the docstring of the operator a catalog job runs."""
+    doc = fn.__doc__
+    if not doc:
+        import importlib
+
+        for module in ("sales", "inventory", "categories", "suppliers", "people", "alerts", "checks",
+                       "maintenance", "admission", "posting", "forecast"):
+            target = getattr(importlib.import_module(f"shelfwise.operators.{module}"), fn.__name__, None)
+            if target is not None and target.__doc__:
+                doc = target.__doc__
+                break
+    return " ".join((doc or "").strip().split("\n\n")[0].split())
+
+
 def _value(text: str, annotation: str):
     if "datetime" in annotation:
         return dt.datetime.fromisoformat(text)
@@ -38,7 +54,14 @@ def _value(text: str, annotation: str):
 
 def main(argv: list[str] | None = None) -> int:
     jobs = _jobs()
-    parser = argparse.ArgumentParser(prog="shelfwise", description="Run a store analytics job.")
+    if argv is None:
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        for name in sorted(jobs):
+            print(f"{name:32s} {_summary(jobs[name])}")
+        return 0
+    parser = argparse.ArgumentParser(prog="shelfwise", description="Run a store analytics job "
+                                     "(python -m shelfwise --list shows them all).")
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("tables", help="folder holding the store tables (<table>.parquet)")
     parser.add_argument("--param", action="append", default=[], help="job parameter as name=value")

@@ -436,10 +436,15 @@ def export_report(spark: SparkSession, tables_dir: str, fmt: str = "csv", out_di
 
 
 def snapshot_tables(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """Copies products, pos_sales, customers and employees below
+    `snapshot_dir` and returns the rows written per table."""
     return snapshot.snapshot_tables(_t(spark, tables_dir), snapshot_dir or scratch_path(spark, "snapshot"))
 
 
 def ingest_store_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reads the raw tables, drops re-delivered copies, quarantines rows
+    that break column rules and writes clean tables below `out_dir`;
+    returns rows read, duplicates, quarantined and clean per table."""
     return ingest.ingest_store_tables(spark, tables_dir, out_dir or scratch_path(spark, "ingest"))
 
 
