@@ -54,3 +54,12 @@ def test_command_line_runs_a_job(spark, tmp_path):
                  "--out", str(out)]) == 0
     dates = sorted(r["sale_date"] for r in spark.read.parquet(str(out)).collect())
     assert dates[0] == dt.date(2025, 12, 25)
+
+
+def test_command_line_lists_every_job_with_its_purpose(capsys):
+    from shelfwise.__main__ import _jobs, main
+
+    assert main(["--list"]) == 0
+    lines = capsys.readouterr().out.strip().splitlines()
+    assert len(lines) == len(_jobs())
+    assert all(len(line.split()) > 3 for line in lines)
