@@ -91,18 +91,22 @@ def check_not_null(t: StoreTables) -> DataFrame:
 def check_unique_keys(t: StoreTables) -> DataFrame:
     """Values held by more than one row of their table, compared exactly as
     stored (identical repeated rows count): (table_name, column_name,
-    value, occurrences). Null values never clash."""
+    value, occurrences). Null values never clash.
+
+    Each column is counted in its own type (ids stay 8-byte numbers through
+    the shuffle, combined map-side) and only the repeated values are turned
+    into text.
+    """
     parts = []
     for table, cols in UNIQUE.items():
-        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                          for c in cols])
-        parts.append(t.table(table).select(F.lit(table).alias("table_name"), F.explode(pairs).alias("_p"))
-                     .select("table_name", "_p.column_name", "_p.value"))
-    return (
-        _union(parts).where(F.col("value").isNotNull())
-        .groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-    )
+        df = t.table(table)
+        for c in cols:
+            parts.append(
+                df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("occurrences"))
+                .where(F.col("occurrences") > 1)
+                .select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
+                        F.col(c).cast("string").alias("value"), "occurrences"))
+    return _union(parts)
 
 
 def check_value_ranges(t: StoreTables) -> DataFrame:
