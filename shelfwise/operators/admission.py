@@ -131,3 +131,23 @@ def add_customers(t: StoreTables, submitted: DataFrame | None = None, max_rounds
               .when(F.col("_taken_phone"), "duplicate phone")
               .when(F.col("_taken_email"), "duplicate email"))
     return _result(decided, "customer_id", reason, rows.columns, "customers")
+
+
+# One row at a time in customer_id order, carrying the phones and emails
+# accepted so far (a recursive statement; fine for checking, not for scale).
+ADD_CUSTOMERS_SQL = """
+WITH RECURSIVE c AS (SELECT customer_id, name, phone, email, row_number() OVER (ORDER BY customer_id) AS rn FROM customers),
+walk(rn, customer_id, reason, phones, emails) AS (
+  SELECT 0, CAST(NULL AS BIGINT), CAST(NULL AS VARCHAR), CAST([] AS VARCHAR[]), CAST([] AS VARCHAR[])
+  UNION ALL
+  SELECT c.rn, c.customer_id, d.reason,
+         CASE WHEN d.reason IS NULL AND c.phone IS NOT NULL THEN list_append(w.phones, c.phone) ELSE w.phones END,
+         CASE WHEN d.reason IS NULL AND c.email IS NOT NULL THEN list_append(w.emails, c.email) ELSE w.emails END
+  FROM walk w JOIN c ON c.rn = w.rn + 1,
+       LATERAL (SELECT CASE WHEN c.name IS NULL OR trim(c.name) = '' THEN 'missing name'
+                            WHEN c.phone IS NOT NULL AND list_contains(w.phones, c.phone) THEN 'duplicate phone'
+                            WHEN c.email IS NOT NULL AND list_contains(w.emails, c.email) THEN 'duplicate email'
+                       END AS reason) d
+)
+SELECT customer_id, reason IS NULL AS accepted, reason FROM walk WHERE rn > 0
+"""

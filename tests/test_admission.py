@@ -59,3 +59,9 @@ def test_refused_row_frees_its_email(spark):
     ], S.CUSTOMERS)
     got = {r["customer_id"]: r["reason"] for r in admission.add_customers(StoreTables.of(customers=rows)).report.collect()}
     assert got == {1: None, 2: "duplicate phone", 3: None, 4: "missing name", 5: None, 6: None}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_customers_match_sql(spark, folder):
+    t = StoreTables.read(spark, data_path(folder))
+    compare(admission.add_customers(t).report, duck(data_path(folder)), admission.ADD_CUSTOMERS_SQL)
