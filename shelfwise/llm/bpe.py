@@ -8,14 +8,14 @@ it is stored. Following the stored tokens back from the end gives the ids.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 import re
 from collections.abc import Iterable, Iterator
 
 import ahocorasick
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -24,6 +24,8 @@ WORD_END = "</w>"
 # One character that stands for the end of a word inside the automaton; byte-level words never hold it.
 END = "\n"
 NEVER = 1 << 60
+# Rows that are handed back to Spark at a time, so that long texts do not pile up.
+ROWS = 500
 # White space of the vocabulary's splitting rule; str.split() also splits at the four separators U+001C to U+001F.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 WHITE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -75,6 +77,7 @@ class Encoder:
         self.split = regex.compile(model["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.words = Memory(self.word, 200_000)
         self.written = Memory(self._written)
+        self.packed = Memory(lambda chunk: np.array(self.chunk(chunk), "<i4").tobytes())
 
     def compatible(self, a: int, b: int, before: int = NEVER) -> bool:
         """Whether merging by rank leaves the border between the neighbours a and b
@@ -125,10 +128,10 @@ class Encoder:
                     ids += self.words[word if word.isascii() and word.isprintable() else "".join(map(self.letter.__getitem__, word.encode()))]
         return ids
 
-    def _written(self, chunk: str) -> tuple[str, str, int]:
-        """The ids of a chunk in decimal, the text that they decode to, and their number."""
+    def _written(self, chunk: str) -> tuple[bytes, str]:
+        """The ids of a chunk as little-endian 32-bit numbers, and the text that they decode to."""
         ids = self.chunk(chunk)
-        return " ".join(map(str, ids)), self.decode(ids), len(ids)
+        return np.array(ids, "<i4").tobytes(), self.decode(ids)
 
     def encode(self, text: str) -> list[int]:
         return [i for c in chunks(text) for i in self.chunk(c)]
@@ -173,29 +176,32 @@ def shared_encoder(definition: str) -> Encoder:
 
 
 def encode_documents(docs: DataFrame, vocabulary: str | None = None, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Per row of `docs`: `key`, n_tokens, and SHA-256 digests of the ids (decimal,
-    joined by spaces) and of the text that they decode to.
+    """Per row of `docs`: `key`, ids (the text's token ids) and decoded (the text of those ids).
 
-    Null texts count as empty: no tokens, and the digests of an empty string.
-    Repeated rows give repeated results; other columns are not read. Work is
-    per row, so no shuffle is needed and a lost task is simply run again.
+    Null texts count as empty: no ids and an empty text. Repeated rows give repeated
+    results; other columns are not read. Work is per row, so nothing is shuffled and a
+    lost task is simply run again.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
-    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared_encoder(definition.value).written.__getitem__
-        for rows in batches:
-            out = []
-            for value in rows["text"]:
-                found = list(map(known, chunks(value))) if value else []
-                ids, decoded, counts = zip(*found) if found else ((), (), ())
-                out.append((sum(counts), hashlib.sha256(" ".join(ids).encode()).hexdigest(),
-                            hashlib.sha256(" ".join(decoded).encode()).hexdigest()))
-            result = pd.DataFrame(out, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-            result.insert(0, "key", rows["key"].to_numpy())
-            yield result
-
-    kind = docs.schema[key].dataType.simpleString()
+        for batch in batches:
+            for part in (batch.slice(i, ROWS) for i in range(0, batch.num_rows, ROWS)):
+                ids, decoded = [], []
+                for value in part.column("text").to_pylist():
+                    found = list(map(known, chunks(value))) if value else []
+                    ids.append(b"".join([f[0] for f in found]))
+                    decoded.append(" ".join([f[1] for f in found]))
+                yield pa.RecordBatch.from_arrays([part.column("key"), id_lists(ids), pa.array(decoded, pa.string())],
+                                                 names=["key", "ids", "decoded"])
+
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
-    return (rows.mapInPandas(digests, f"key {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return (rows.mapInArrow(encode, f"key {docs.schema[key].dataType.simpleString()}, ids array<int>, decoded string")
             .withColumnRenamed("key", key))
+
+
+def id_lists(packed: list[bytes]) -> pa.ListArray:
+    """Lists of ids from their little-endian 32-bit form."""
+    ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), "<i4")))

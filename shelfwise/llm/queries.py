@@ -1,13 +1,16 @@
 """Ready-made runs of the corpus operators over a folder of tables.
 
-Each function takes (spark, folder) and returns a DataFrame.
+Each function takes (spark, folder) and returns a DataFrame with one row per document,
+page, vector or piece. Token ids and texts are returned as checksums, which are enough
+to compare two runs; the operators themselves return them in full.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe
+from shelfwise.llm import bpe, packing, simhash
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,5 +18,20 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of every document, with digests of the ids and of the decoded text."""
-    return bpe.encode_documents(table(spark, folder, "documents"))
+    """The number of tokens of every document, and SHA-256 of its ids and of their text."""
+    written = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return bpe.encode_documents(table(spark, folder, "documents")).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of all documents in training sequences of 2048 tokens."""
+    return packing.pack(table(spark, folder, "documents")).select(
+        "doc_id", "start", F.expr("octet_length(ids) div 4").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and group of near duplicates of every document."""
+    return simhash.near_duplicate_groups(table(spark, folder, "documents"))
