@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, packing, simhash
+from shelfwise.llm import bpe, embeddings, packing, simhash
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +35,8 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and group of near duplicates of every document."""
     return simhash.near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of near duplicates of every embedding."""
+    return embeddings.near_duplicate_vectors(table(spark, folder, "embeddings"))

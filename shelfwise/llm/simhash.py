@@ -14,13 +14,13 @@ from itertools import combinations
 from math import comb
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shelfwise.llm.components import connected_components, stored
+from shelfwise.llm.groups import runs
 
 BITS = 64
 LEAF = 512
@@ -137,30 +137,20 @@ def linked_fingerprints(prints: DataFrame, radius: int = 4) -> DataFrame:
     `prints` has one column of distinct fingerprints. Each shard returns at most as many
     edges as it has fingerprints, not all pairs of a group.
     """
-    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def edges(points: np.ndarray) -> pd.DataFrame:
-            roots = VantageTree(points.view(np.uint64), radius).groups.of(np.arange(len(points)))
-            linked = roots != np.arange(len(points))
-            return pd.DataFrame({"a": points[linked], "b": points[roots[linked]]})
-
-        rest = None  # of the last shard, which may go on in the next batch
-        for rows in batches:
-            rows = rows if rest is None else pd.concat([rest, rows], ignore_index=True)
-            shard, value, points = (rows[c].to_numpy() for c in ("shard", "value", "fingerprint"))
-            starts = np.flatnonzero(np.r_[True, (shard[1:] != shard[:-1]) | (value[1:] != value[:-1])])
-            found = [edges(points[i:j]) for i, j in zip(starts, starts[1:]) if j - i > 1]
-            rest = rows.iloc[starts[-1]:]
-            if found:
-                yield pd.concat(found)
-        if rest is not None:
-            yield edges(rest["fingerprint"].to_numpy())
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in runs(batches, "shard", "value"):
+            if len(rows) > 1:
+                points = rows["fingerprint"].to_numpy()
+                roots = VantageTree(points.view(np.uint64), radius).groups.of(np.arange(len(points)))
+                linked = roots != np.arange(len(points))
+                yield pa.RecordBatch.from_arrays([pa.array(points[linked]), pa.array(points[roots[linked]])], names=["a", "b"])
 
     masks = [m - (1 << BITS) if m >> (BITS - 1) else m for m in shard_masks(prints.count(), radius)]
     shards = F.explode(F.array(*[F.struct(F.lit(i).alias("shard"), F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")).alias("value"))
                                  for i, m in enumerate(masks)]))
     return (prints.select("fingerprint", shards.alias("at")).select("at.shard", "at.value", "fingerprint")
             .repartition("shard", "value").sortWithinPartitions("shard", "value")
-            .mapInPandas(link, "a long, b long"))
+            .mapInArrow(link, "a long, b long"))
 
 
 def components(docs: DataFrame, shingle: int = 4, radius: int = 4, text: str = "text", key: str = "doc_id") -> DataFrame:
