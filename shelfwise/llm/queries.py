@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, embeddings, packing, simhash
+from shelfwise.llm import bpe, embeddings, packing, simhash, warc_zip
+from shelfwise.session import scratch_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +41,18 @@ def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and group of near duplicates of every embedding."""
     return embeddings.near_duplicate_vectors(table(spark, folder, "embeddings"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages into packaged web archives, reads them back, and lists their records.
+
+    Length and digest are those of the payload that was read; a revisit has none of its
+    own and states those of the page it refers to.
+    """
+    packages = warc_zip.write_packages(table(spark, folder, "pages"), scratch_path(spark, "web-archives"))
+    number = lambda urn: F.expr(f"try_cast(substring_index({urn}, ':', -1) AS bigint)")
+    return warc_zip.read_packages(packages).select(
+        number("record_id").alias("page_id"),
+        F.coalesce(F.octet_length("payload").cast("long"), "declared_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), F.expr("substring_index(declared_digest, ':', -1)")).alias("payload_digest"),
+        "record_type", number("refers_to").alias("refers_to"))
