@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, embeddings, packing, simhash, warc_zip
+from shelfwise.llm import bpe, embeddings, packing, quality_rules, simhash, warc_zip
 from shelfwise.session import scratch_path
 
 
@@ -56,3 +56,9 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.octet_length("payload").cast("long"), "declared_bytes").alias("payload_bytes"),
         F.coalesce(F.sha2("payload", 256), F.expr("substring_index(declared_digest, ':', -1)")).alias("payload_digest"),
         "record_type", number("refers_to").alias("refers_to"))
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and quality verdict of every document, by rules learned from the labels."""
+    counted = quality_rules.judge_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return counted.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept")
