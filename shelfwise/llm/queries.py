@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, embeddings, packing, quality_rules, simhash, warc_zip
+from shelfwise.llm import bpe, embeddings, packing, quality_rules, secret_scan, simhash, warc_zip
 from shelfwise.session import scratch_path
 
 
@@ -62,3 +62,13 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and quality verdict of every document, by rules learned from the labels."""
     counted = quality_rules.judge_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
     return counted.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept")
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: number of each fixed kind, their places, and those of all findings."""
+    found = secret_scan.find_secrets(table(spark, folder, "documents"))
+    base = F.filter("spans", lambda s: s.kind.isin(secret_scan.BASE))
+    number = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(number, secret_scan.BASE), F.sha2(secret_scan.written(base), 256).alias("base_sha256"),
+                        secret_scan.written(F.col("spans")).alias("spans"),
+                        F.size(F.filter("spans", lambda s: s.live)).cast("long").alias("n_live"))
