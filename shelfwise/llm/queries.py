@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, embeddings, packing, quality_rules, secret_scan, simhash, warc_zip
+from shelfwise.llm import bpe, embeddings, ngram_scores, packing, quality_rules, secret_scan, simhash, warc_zip
 from shelfwise.session import scratch_path
 
 
@@ -72,3 +72,8 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *map(number, secret_scan.BASE), F.sha2(secret_scan.written(base), 256).alias("base_sha256"),
                         secret_scan.written(F.col("spans")).alias("spans"),
                         F.size(F.filter("spans", lambda s: s.live)).cast("long").alias("n_live"))
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a model learned from nine tenths of them."""
+    return ngram_scores.score_documents(table(spark, folder, "documents"))
