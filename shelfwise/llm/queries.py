@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, embeddings, ngram_scores, packing, quality_rules, secret_scan, simhash, warc_zip
+from shelfwise.llm import bpe, chat_repair, embeddings, ngram_scores, packing, quality_rules, secret_scan, simhash, warc_zip
 from shelfwise.session import scratch_path
 
 
@@ -77,3 +77,8 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of every document under a model learned from nine tenths of them."""
     return ngram_scores.score_documents(table(spark, folder, "documents"))
+
+
+def repair_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """All conversations rendered turn by turn, with their roles in legal order."""
+    return chat_repair.repair_conversations(table(spark, folder, "conversations"))
