@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, chat_repair, embeddings, ngram_scores, packing, quality_rules, secret_scan, simhash, warc_zip
+from shelfwise.llm import bpe, chat_repair, embeddings, ngram_scores, packing, personal_data, quality_rules, secret_scan, simhash, warc_zip
 from shelfwise.session import scratch_path
 
 
@@ -82,3 +82,14 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repair_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """All conversations rendered turn by turn, with their roles in legal order."""
     return chat_repair.repair_conversations(table(spark, folder, "conversations"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: number of each kind that patterns find, their places, and those of all findings."""
+    found = personal_data.find_personal_data(table(spark, folder, "documents"))
+    names = F.array(*map(F.lit, personal_data.KINDS))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.get(names, s.kind), s.start.cast("string"), s.end.cast("string"))), ",")
+    number = lambda i: F.size(F.filter("base", lambda s: s.kind == i)).cast("long")
+    return found.select("doc_id", *[number(i).alias(f"n_{k}") for i, k in enumerate(personal_data.KINDS)],
+                        F.sha2(written("base"), 256).alias("base_sha256"), written("spans").alias("spans"))
