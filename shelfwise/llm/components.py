@@ -30,8 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     grows with the logarithm of the longest path. Edges with a null end, loops and
     repeated edges have no effect; no edges give no rows.
     """
-    edges = _tidy(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                  .where("a IS NOT NULL AND b IS NOT NULL"))
+    edges = stored(_tidy(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                         .where("a IS NOT NULL AND b IS NOT NULL")), "edges")
     before = None
     while True:
         edges = stored(_tidy(_to_smaller(_tidy(_to_larger(edges)))), "edges")
