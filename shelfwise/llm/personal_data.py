@@ -62,7 +62,7 @@ def fixed_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int,
         for match in pattern.finditer(text):
             if check(match[0]):
                 found.append((kind, *match.span()))
-            elif match.end() - match.start() >= SHORTEST:
+            elif kind != 2 or match.end() - match.start() >= 13:  # shorter numbers were never taken for cards
                 failed.append(match.span())
     return found, failed
 
@@ -155,7 +155,7 @@ class Tagger:
         found |= self._learn(x, "f", kept_f, hidden[:, :, :HIDDEN]) | self._learn(x[::-1], "b", kept_b, hidden[::-1, :, HIDDEN:])
         return float(loss), {k: v / windows for k, v in found.items()}
 
-    def train(self, x: np.ndarray, y: np.ndarray, rounds: int = 12, batch: int = 64, rate: float = 0.02) -> "Tagger":
+    def train(self, x: np.ndarray, y: np.ndarray, rounds: int = 8, batch: int = 64, rate: float = 0.02) -> "Tagger":
         """Adam over the windows in a fixed random order."""
         random, step = np.random.default_rng(11), 0
         mean, spread = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
@@ -241,7 +241,7 @@ def train_tagger(windows: list[tuple[str, list]]) -> Tagger:
 
 # ---- The operator -----------------------------------------------------------------------
 
-def find_personal_data(docs: DataFrame, sample: int = 1500, text: str = "text", key: str = "doc_id") -> DataFrame:
+def find_personal_data(docs: DataFrame, sample: int = 1200, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Per row of `docs`: `key`, base (spans that the patterns find) and spans (those and the tagger's).
 
     Spans are (kind, start, end), kind being the place in KINDS, in characters and the end exclusive, sorted.
@@ -265,11 +265,14 @@ def find_personal_data(docs: DataFrame, sample: int = 1500, text: str = "text",
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text")).mapInArrow(
         scan, f"key {kind}, base {SPANS}, failed array<array<int>>, parts array<struct<start:int,part:string>>")
     rows = stored(rows, "personal-data")
-    # Windows with a labelled span and, for contrast, some with other digits.
-    near = rows.select("base", F.explode("parts").alias("p")).select("base", "p.start", F.substring("p.part", 1, WINDOW).alias("part"))
+    # Two thirds of the windows hold a labelled span; the others show what else has digits.
+    starts = F.sequence(F.lit(0), F.greatest(F.length("p.part") - WINDOW, F.lit(0)), F.lit(STRIDE))
+    near = (rows.select("base", F.explode("parts").alias("p")).select("base", "p", F.explode(starts).alias("at"))
+            .select("base", (F.col("p.start") + F.col("at")).alias("start"), F.substring("p.part", F.col("at") + 1, F.lit(WINDOW)).alias("part")))
     inside = F.filter("base", lambda s: (s.start < F.col("start") + WINDOW) & (s.end > F.col("start")))
     chosen = near.select("part", F.transform(inside, lambda s: F.array(s.kind, s.start - F.col("start"), s.end - F.col("start"))).alias("spans"))
-    windows = chosen.distinct().orderBy(F.xxhash64("part"), "part").limit(sample).collect()
+    first = lambda found, count: chosen.where(found).distinct().orderBy(F.xxhash64("part"), "part").limit(count)
+    windows = first(F.size("spans") > 0, sample * 2 // 3).union(first(F.size("spans") == 0, sample // 3)).collect()
     tagger = train_tagger([(w.part, w.spans) for w in windows]) if any(w.spans for w in windows) else None
     sent = docs.sparkSession.sparkContext.broadcast(tagger)
 

@@ -90,7 +90,7 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
 
     Values that several owners hold are masked too when a fixed pattern finds them.
     """
-    found = find_secrets(docs).where(F.size("spans") > 0).groupBy("digest").agg(F.first("spans").alias("_spans"))
+    found = find_secrets(docs).where(F.size("spans") > 0).groupBy(F.col("digest").alias("_found")).agg(F.first("spans").alias("_spans"))
 
     def replace(at: Column, span: Column) -> Column:
         fresh = span.start >= at.end
@@ -100,9 +100,9 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     masked = F.aggregate("_spans", F.struct(F.lit("").alias("out"), F.lit(0).alias("end")), replace,
                          lambda at: F.concat(at.out, F.substring("text", at.end + 1, F.length("text"))))
     changed = F.col("_spans").isNotNull()
-    values = {"text": F.when(changed, masked).otherwise(F.col("text"))}
+    rows = docs.withColumn("_digest", F.xxhash64("text")).join(found, F.col("_digest") == F.col("_found"), "left")
+    rows = rows.withColumn("text", F.when(changed, masked).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        values["n_chars"] = F.when(changed, F.length(masked).cast(kind)).otherwise(F.col("n_chars"))
-    rows = docs.withColumn("_digest", F.xxhash64("text")).join(found, F.col("_digest") == F.col("digest"), "left")
-    return rows.select(*[values.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
+        rows = rows.withColumn("n_chars", F.when(changed, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
+    return rows.select(*[F.col(f"`{c}`") for c in docs.columns])
