@@ -103,7 +103,7 @@ SELECT employee_id, reason IS NULL AS accepted, reason FROM d
 """
 
 
-def add_customers(t: StoreTables, submitted: DataFrame | None = None, max_rounds: int | None = None) -> JobResult:
+def add_customers(t: StoreTables, submitted: DataFrame | None = None) -> JobResult:
     """Admit customer rows in customer_id order: 'missing name', then
     'duplicate phone' and 'duplicate email' (a non-null value, compared
     exactly, already held by an accepted row with a smaller id)."""
@@ -113,9 +113,7 @@ def add_customers(t: StoreTables, submitted: DataFrame | None = None, max_rounds
     named = rows.withColumn("_named", ~_blank("name")).select("customer_id", "phone", "email", "_named")
     named = named.checkpoint()
     state = named.select("customer_id", F.col("_named").alias("_acc"))
-    rounds = 0
     while True:
-        rounds += 1
         df = named.join(state, "customer_id")
         df = _first_holder(df, "customer_id", "phone", F.col("_acc"))
         df = _first_holder(df, "customer_id", "email", F.col("_acc"))
@@ -124,7 +122,7 @@ def add_customers(t: StoreTables, submitted: DataFrame | None = None, max_rounds
         changed = (new_state.join(state.withColumnRenamed("_acc", "_prev"), "customer_id")
                    .where(F.col("_acc") != F.col("_prev")).count())
         state = new_state
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
+        if changed == 0:
             break
     decided = rows.withColumn("_named", ~_blank("name")).join(state.drop("_acc"), "customer_id")
     reason = (F.when(~F.col("_named"), "missing name")

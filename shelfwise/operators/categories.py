@@ -185,22 +185,26 @@ def category_stock_health(t: StoreTables) -> DataFrame:
     (< threshold) and over-stock (> 3 x threshold) counts and the mean
     stock-to-threshold ratio over products with a non-zero threshold.
 
-    The ratios are summed with 20 decimal places and the mean is rounded
-    half up to 2 places with integer arithmetic, so it does not round twice.
+    Stock is summed per threshold before it is divided, and what division leaves
+    beyond 12 decimal places is dropped, so that a mean halfway between two
+    hundredths is rounded up as it should be.
     """
     stock, thr = F.col("stock_quantity"), F.col("low_stock_threshold")
     has_thr = thr.isNotNull() & (thr != 0)
-    ratio = F.when(has_thr, stock.cast("decimal(38,20)") / thr)
-    per_cat = t.products.groupBy("category_id").agg(
-        F.count(F.lit(1)).alias("total_products"),
-        F.count_if(stock == 0).alias("out_of_stock"),
-        F.count_if(stock < thr).alias("low_stock"),
-        F.count_if(stock > thr * 3).alias("over_stock"),
-        F.sum(ratio).alias("_ratio_sum"),
-        F.count_if(has_thr).alias("_ratio_n"),
-    )
+    counts = {
+        "total_products": F.count(F.lit(1)),
+        "out_of_stock": F.count_if(stock == 0),
+        "low_stock": F.count_if(stock < thr),
+        "over_stock": F.count_if(stock > thr.cast("bigint") * 3),
+        "_ratio_n": F.count_if(has_thr),
+    }
+    per_threshold = t.products.groupBy("category_id", "low_stock_threshold").agg(
+        F.sum(stock).alias("_stock"), *[c.alias(name) for name, c in counts.items()])
+    ratio = F.when(has_thr, F.col("_stock").cast("decimal(38,20)") / thr)
+    per_cat = per_threshold.groupBy("category_id").agg(
+        F.round(F.sum(ratio), 12).alias("_ratio_sum"), *[F.sum(name).alias(name) for name in counts])
     health = F.when(F.col("_ratio_n") == 0, F.lit(None)).otherwise(
-        ratio_half_up(F.col("_ratio_sum"), F.col("_ratio_n"), 2, scale=20))
+        ratio_half_up(F.col("_ratio_sum"), F.col("_ratio_n"), 2, scale=12))
     return (
         t.categories.select("category_id", F.col("name").alias("category_name"))
         .join(per_cat, "category_id")

@@ -151,8 +151,10 @@ def check_line_subtotals(t: StoreTables) -> DataFrame:
     subtotals are not errors)."""
     expected = (F.col("quantity") * F.col("unit_price")).cast("decimal(23,2)")
     return (
-        t.lines().where(F.col("subtotal").isNotNull() & F.col("quantity").isNotNull()
-                        & F.col("unit_price").isNotNull() & (F.col("subtotal") != expected))
+        # Copies of a line are equal, so only the few wrong lines need to be told apart.
+        t.sale_items.where(F.col("subtotal").isNotNull() & F.col("quantity").isNotNull()
+                           & F.col("unit_price").isNotNull() & (F.col("subtotal") != expected))
+        .dropDuplicates(["sale_item_id"])
         .select("sale_item_id", "quantity", "unit_price", "subtotal", expected.alias("expected"))
     )
 

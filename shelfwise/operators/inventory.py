@@ -174,7 +174,7 @@ def inventory_metrics(t: StoreTables) -> DataFrame:
         F.avg(stock).cast("double").alias("avg_stock_per_product"),
         F.count_if(stock == 0).alias("out_of_stock_count"),
         F.count_if(stock < thr).alias("low_stock_count"),
-        F.count_if(stock > thr * 3).alias("over_stock_count"),
+        F.count_if(stock > thr.cast("bigint") * 3).alias("over_stock_count"),
     )
 
 
@@ -217,7 +217,7 @@ def _supply_days(stock: str, sold: str, days: int, exact: bool) -> F.Column:
     """Days of supply at the window's rate: (stock div sold) x days, or with
     `exact` the fractional stock / sold x days rounded to 2 places."""
     if exact:
-        return F.round(F.col(stock) * days / F.col(sold), 2)
+        return F.round(F.col(stock) * days / F.nullif(F.col(sold), F.lit(0)), 2)
     return int_div(stock, sold) * days
 
 

@@ -102,7 +102,7 @@ def employee_performance(t: StoreTables, as_of: dt.date, days: int = 30) -> Data
     """Per employee with receipts since midnight of `as_of` minus `days`:
     receipts processed, revenue and exact average receipt."""
     per = (
-        t.receipts().where(F.col("sale_time") >= days_before(as_of, days))
+        t.receipts(F.col("sale_time") >= days_before(as_of, days))
         .groupBy("employee_id").agg(F.count(F.lit(1)).alias("sales_processed"),
                                     F.sum("total_amount").alias("_revenue"))
     )

@@ -29,14 +29,14 @@ def daily_sales_report(t: StoreTables, start: dt.date | None = None, end: dt.dat
     kept (and receipts without a time drop out); with either missing there
     is no filter and receipts without a time form one row with a null date.
     """
-    receipts = t.receipts()
+    within = None
     if start is not None and end is not None:
         # A range on the timestamp itself, so the bound reaches the Parquet scan.
         lo = F.expr(f"TIMESTAMP_NTZ '{start.isoformat()} 00:00:00'")
         hi = F.expr(f"TIMESTAMP_NTZ '{(end + dt.timedelta(days=1)).isoformat()} 00:00:00'")
-        receipts = receipts.where((F.col("sale_time") >= lo) & (F.col("sale_time") < hi))
+        within = (F.col("sale_time") >= lo) & (F.col("sale_time") < hi)
     return (
-        receipts.groupBy(F.to_date("sale_time").alias("date"))
+        t.receipts(within).groupBy(F.to_date("sale_time").alias("date"))
         .agg(F.count(F.lit(1)).alias("total_sales"), F.sum("total_amount").alias("total_revenue"))
         .select("date", "total_sales", F.col("total_revenue").cast("decimal(38,2)"))
     )
@@ -140,7 +140,7 @@ FROM (SELECT DISTINCT * FROM pos_sales) GROUP BY 1, 2
 def sales_by_date(t: StoreTables, as_of: dt.date, days: int = 7) -> DataFrame:
     """Receipts and revenue per day from midnight of `as_of` minus `days`
     onwards (no upper bound, so later days appear too)."""
-    recent = t.receipts().where(F.col("sale_time") >= days_before(as_of, days))
+    recent = t.receipts(F.col("sale_time") >= days_before(as_of, days))
     return (
         recent.groupBy(F.to_date("sale_time").alias("sale_date"))
         .agg(F.count(F.lit(1)).alias("count"), F.sum("total_amount").alias("total"))
@@ -215,7 +215,7 @@ FROM (SELECT DISTINCT * FROM sale_items) l JOIN products p ON l.product_id = p.p
 def category_monthly_trends(t: StoreTables, as_of: dt.date, months: int = 6) -> DataFrame:
     """Revenue and units per (category name, 'YYYY-MM') for receipts from
     midnight of `as_of` minus `months` calendar months onwards."""
-    kept = t.receipts().where(F.col("sale_time") >= months_before(as_of, months)).select(
+    kept = t.receipts(F.col("sale_time") >= months_before(as_of, months)).select(
         "sale_id", F.date_format("sale_time", "yyyy-MM").alias("month")
     )
     per_product_month = (

@@ -333,13 +333,16 @@ def check_constraints(spark: SparkSession, tables_dir: str, write_to: str | None
     return checks.check_constraints(_t(spark, tables_dir), write_to or scratch_path(spark, "violations"))
 
 
-# Maintenance jobs: each returns its report; with `out_dir` the new table
-# states and rejected requests are written there too.
+# Maintenance jobs: each writes its report, then the new table states, the rows
+# to append and the rejected requests, below `out_dir` (by default a fresh folder
+# below the checkpoint folder), and returns the report.
 
 def _job(result: maintenance.JobResult, out_dir: str | None) -> DataFrame:
-    if out_dir is not None:
-        result.write(out_dir)
-    return result.report
+    spark = result.report.sparkSession
+    root = out_dir or scratch_path(spark, "job")
+    result.report.write.parquet(f"{root}/report")
+    result.write(root)
+    return spark.read.schema(result.report.schema).parquet(f"{root}/report")
 
 
 def adjust_stock(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -454,8 +457,8 @@ def daily_sales_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Runs the daily-sales stream over the pos_sales file(s) of `tables_dir`
     until it is idle and returns the daily table it keeps."""
     root = out_dir or scratch_path(spark, "daily-sales-stream")
-    start_daily_sales_stream(spark, tables_dir, f"{root}/daily", f"{root}/checkpoint",
-                             file_filter="pos_sales*.parquet").awaitTermination()
+    start_daily_sales_stream(spark, f"{tables_dir}/pos_sales.parquet", f"{root}/daily",
+                             f"{root}/checkpoint").awaitTermination()
     return read_daily_sales(spark, f"{root}/daily")
 
 
@@ -464,8 +467,7 @@ def post_sales_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     `tables_dir` until it is idle and returns the verdict per sale_id."""
     root = out_dir or scratch_path(spark, "post-sales-stream")
     posting = SalePosting(_t(spark, tables_dir), f"{root}/state")
-    start_post_sales_stream(posting, tables_dir, f"{root}/checkpoint",
-                            file_filter="sale_requests*.parquet").awaitTermination()
+    start_post_sales_stream(posting, f"{tables_dir}/sale_requests.parquet", f"{root}/checkpoint").awaitTermination()
     return posting.report()
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfwise.sources.schemas import SCHEMAS
 
@@ -124,8 +124,15 @@ class StoreTables:
     def change_requests(self) -> DataFrame:
         return self.table("change_requests")
 
-    def receipts(self) -> DataFrame:
-        """`pos_sales` once per sale_id (re-delivered copies are identical rows)."""
+    def receipts(self, where: Column | None = None) -> DataFrame:
+        """`pos_sales` once per sale_id (re-delivered copies are identical rows).
+
+        Copies meet the same condition, so `where` is applied first: it then reaches
+        the Parquet scan, and only the rows that are left are shuffled.
+        """
+        if where is not None:
+            kept = self.pos_sales.where(where)
+            return kept if self.deduplicated else kept.dropDuplicates(["sale_id"])
         if "receipts" not in self._derived:
             self._derived["receipts"] = (self.pos_sales if self.deduplicated
                                          else self.pos_sales.dropDuplicates(["sale_id"]))

@@ -35,14 +35,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.operators.posting import _verdict, prepare_requests, sequential_verdicts
+from shelfwise.operators.posting import _verdict, line_id, prepare_requests, sequential_verdicts
 from shelfwise.sources.schemas import SALE_REQUESTS
 from shelfwise.sources.tables import StoreTables
 
 REQUEST_COLUMNS = list(SALE_REQUESTS.names)
-# Arrival number = batch * 2^42 + file rank in batch * 2^32 + row in file.
-BATCH_UNIT = 1 << 42
-FILE_UNIT = 1 << 32
 # Running stock sums are cut into buckets of 2^20 arrival numbers.
 BUCKET = 1 << 20
 
@@ -70,13 +67,15 @@ class SalePosting:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch (columns of sale_requests plus `_file`,
         `_mtime` and `_row` from the file metadata)."""
-        files = batch.select("_mtime", "_file").distinct()
-        ranked = files.withColumn("_file_rank", F.row_number().over(Window.orderBy("_mtime", "_file")) - 1)
-        ordered = batch.join(ranked, ["_mtime", "_file"]).withColumn(
-            "_order", F.lit(batch_id) * BATCH_UNIT + F.col("_file_rank") * FILE_UNIT + F.col("_row"))
+        log = self._read("requests")
+        last = None if log is None else log.where(F.col("batch_id") < batch_id).agg(F.max("_order")).first()[0]
+        # Arrival numbers go on from the last batch, file after file, however many files and rows there are.
+        earlier = Window.orderBy("_mtime", "_file").rowsBetween(Window.unboundedPreceding, -1)
+        files = batch.groupBy("_mtime", "_file").agg((F.max("_row") + 1).alias("_rows"))
+        files = files.withColumn("_start", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) + (0 if last is None else last + 1))
+        ordered = batch.join(files, ["_mtime", "_file"]).withColumn("_order", F.col("_start") + F.col("_row"))
         fresh = (ordered.groupBy(*REQUEST_COLUMNS).agg(F.min("_order").alias("_order"))
                  .withColumn("_h", F.xxhash64(*REQUEST_COLUMNS)))
-        log = self._read("requests")
         if log is not None:
             # Only logged requests sharing a sale_id with the batch can be
             # identical to one of its rows: a semi join with the batch's
@@ -91,15 +90,14 @@ class SalePosting:
         fresh.write.mode("overwrite").parquet(f"{self.state}/requests/batch_id={batch_id}")
         everything = self._read("requests").where(F.col("batch_id") <= batch_id)
         new = everything.where(F.col("batch_id") == batch_id)
-        first_new = new.agg(F.min("_order")).first()[0]
-        if first_new is None:
+        if new.isEmpty():
             return
         earlier_same_id = (everything.where(F.col("batch_id") < batch_id)
                            .join(new.select("sale_id").distinct(), "sale_id", "left_semi")
-                           .agg(F.min("_order")).first()[0])
+                           .agg(F.min("batch_id")).first()[0])
         # Decide again whole batches, from the batch of the earliest request
         # involved, so that every state folder is rewritten as a whole.
-        first_batch = min(x for x in (first_new, earlier_same_id) if x is not None) // BATCH_UNIT
+        first_batch = batch_id if earlier_same_id is None else earlier_same_id
         affected = everything.where(F.col("batch_id") >= first_batch)
         batch_ids = list(range(first_batch, batch_id + 1))
         stock = self._stock_before(first_batch)
@@ -121,7 +119,7 @@ class SalePosting:
             F.col("_total").cast("decimal(12,2)").alias("total_amount"), "payment_method", "customer_id",
             "employee_id"), "receipts", batch_ids)
         self._write_batches(lines.select(
-            "batch_id", (F.col("sale_id") * 1000 + F.row_number().over(w)).alias("sale_item_id"), "sale_id",
+            "batch_id", line_id(F.col("sale_id"), F.row_number().over(w)).alias("sale_item_id"), "sale_id",
             "product_id", F.col("quantity").cast("int").alias("quantity"), F.col("price").alias("unit_price"),
             (F.col("quantity") * F.col("price")).cast("decimal(12,2)").alias("subtotal")), "lines", batch_ids)
         sold = lines.groupBy("batch_id", "product_id").agg(F.sum("quantity").alias("quantity"))
