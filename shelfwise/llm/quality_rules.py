@@ -172,4 +172,6 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rules = learn_rules(*labelled_cells(stored(with_counts(labelled).select("doc_id", *COUNTS), "labelled-counts"), labels))
     names = {c: f"_{i}_own" for i, c in enumerate(docs.columns)}
     own = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()])
-    return with_counts(own, names["text"]).where(verdict(rules)).select(*[F.col(n).alias(c) for c, n in names.items()])
+    # The row number keeps the condition above the counts; pushed below them, it would compute them again for each use.
+    kept = verdict(rules) & (F.monotonically_increasing_id() >= 0)
+    return with_counts(own, names["text"]).withColumn("_kept", kept).where("_kept").select(*[F.col(n).alias(c) for c, n in names.items()])
