@@ -45,6 +45,12 @@ def _result(df: DataFrame, key: str, reason: Column, columns: list[str], table:
     return JobResult(report, rejected=refused, appended={table: accepted})
 
 
+def new_product_defaults(t: StoreTables) -> JobResult:
+    """Submitted products with a stock of 0 and a low-stock threshold of 10 where they name none."""
+    filled = t.products.fillna({"stock_quantity": 0, "low_stock_threshold": 10})
+    return JobResult(filled.select("product_id", "stock_quantity", "low_stock_threshold"), {"products": filled})
+
+
 def add_products(t: StoreTables, submitted: DataFrame | None = None) -> JobResult:
     """Admit product rows: 'missing name', 'missing price', 'negative
     price', 'unknown category', 'unknown supplier', then 'duplicate barcode'

@@ -413,6 +413,14 @@ def clearance_summary(t: StoreTables, as_of: dt.date, summary: DataFrame | None
         F.coalesce(F.sum("potential_revenue"), F.lit(0)).cast("decimal(38,2)").alias("total_potential_revenue"))
 
 
+def inventory_action_totals(t: StoreTables, as_of: dt.date) -> DataFrame:
+    """Totals behind the recommended actions: clearance candidates, the revenue that clearing
+    them could bring, and all products with over 180 days of supply."""
+    summary = product_sales_summary(t, as_of)
+    slow = _supplied(t, as_of, 90, summary).where("days_of_supply > 180").agg(F.count(F.lit(1)).alias("slow_movers"))
+    return clearance_summary(t, as_of, summary).toDF("clearance_items", "clearance_revenue").crossJoin(slow)
+
+
 CLEARANCE_PRICING_SQL = """
 WITH c AS (""" + CLEARANCE_CANDIDATES_SQL + """),
 d AS (SELECT *, CAST(CASE WHEN days_unsold >= 180 THEN 0.50 WHEN days_unsold >= 120 THEN 0.40
@@ -422,10 +430,8 @@ SELECT product_id, days_unsold, discount, recommended_price, recommended_price *
 """
 
 
-def slow_moving_stock(t: StoreTables, as_of: dt.date, days: int = 90, limit: int = 20,
-                      summary: DataFrame | None = None) -> DataFrame:
-    """The `limit` products with the most days of supply at their rate of
-    the last `days` days, among products with units sold in the window."""
+def _supplied(t: StoreTables, as_of: dt.date, days: int, summary: DataFrame | None) -> DataFrame:
+    """Products with units sold in the last `days` days, and their days of supply at that rate."""
     s = _windowed(t, as_of, days, summary)
     units = F.col(f"units_{days}")
     sold = s.where(units > 0).select("product_id", units.cast("bigint").alias("units_sold_90d"),
@@ -433,9 +439,15 @@ def slow_moving_stock(t: StoreTables, as_of: dt.date, days: int = 90, limit: int
                                      .alias("revenue_90d"))
     supply = F.when(F.col("stock_quantity") == 0, F.lit(0)).otherwise(
         int_div("stock_quantity", "units_sold_90d") * days).cast("decimal(20,1)")
+    return t.products.join(sold, "product_id").withColumn("days_of_supply", supply)
+
+
+def slow_moving_stock(t: StoreTables, as_of: dt.date, days: int = 90, limit: int = 20,
+                      summary: DataFrame | None = None) -> DataFrame:
+    """The `limit` products with the most days of supply at their rate of
+    the last `days` days, among products with units sold in the window."""
     return (
-        _with_category(t.products, t).join(sold, "product_id")
-        .withColumn("days_of_supply", supply)
+        _with_category(_supplied(t, as_of, days, summary), t)
         .orderBy(F.col("days_of_supply").desc(), F.col("product_id").asc())
         .limit(limit)
         .select("product_id", F.col("name").alias("product_name"), "category", "stock_quantity", "price",

@@ -309,6 +309,27 @@ def create_low_stock_notifications(t: StoreTables, run_ts: dt.datetime) -> JobRe
                      appended={"notifications": appended})
 
 
+def create_notifications(t: StoreTables, run_ts: dt.datetime) -> JobResult:
+    """Unread alerts with the text and type that each row of `notifications` submits.
+
+    A submission is refused when it names an unknown product; one that names none is general.
+    New ids keep the submissions' distances and start after the largest existing id.
+    """
+    known = t.products.select("product_id", F.lit(True).alias("_known"))
+    given = t.notifications.select("notification_id", "product_id", "message", "notification_type")
+    # Submissions without a product match nothing, so they stay out of the join.
+    named = given.where("product_id IS NOT NULL").join(known, "product_id", "left")
+    accepted = named.where("_known").drop("_known").unionByName(given.where("product_id IS NULL"))
+    new = accepted.select(
+        F.col("notification_id").alias("submission_id"), "product_id", "message",
+        F.coalesce("notification_type", F.lit("low_stock")).alias("notification_type"), F.lit("unread").alias("status"),
+        ts_literal(run_ts).alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("read_at"))
+    ids = t.notifications.agg((F.max("notification_id") - F.min("notification_id") + 1).alias("_shift"))
+    appended = new.crossJoin(ids).withColumn("notification_id", F.col("submission_id") + F.col("_shift")).select(*t.notifications.columns)
+    rejected = named.where("_known IS NULL").drop("_known").withColumn("reason", F.lit("unknown product"))
+    return JobResult(new, {"notifications": t.notifications.unionByName(appended)}, rejected, {"notifications": appended})
+
+
 def _requests_sql(action: str, valid: str) -> str:
     return (f"(SELECT * FROM (SELECT DISTINCT * FROM change_requests) WHERE upper(trim(action)) = '{action}' "
             f"AND target_id IS NOT NULL AND {valid})")

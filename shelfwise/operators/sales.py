@@ -304,3 +304,23 @@ SELECT month, payment_method, receipts, revenue,
          AS receipt_share_pct
 FROM p
 """
+
+
+def products_bought_together(t: StoreTables, min_receipts: int = 5) -> DataFrame:
+    """Pairs of products that share at least `min_receipts` receipts, and their lift: how much
+    more often they are together than if they were bought independently.
+
+    Only products that are on that many receipts themselves can form such a pair, so
+    the others are left out before pairs are built within each receipt.
+    """
+    # One shuffle by receipt serves the distinct products and both sides of the pairs.
+    bought = (t.sale_items.where("quantity > 0 AND sale_id IS NOT NULL AND product_id IS NOT NULL")
+              .select("sale_id", "product_id").repartition("sale_id").distinct())
+    receipts = bought.groupBy("product_id").agg(F.count("*").alias("receipts")).where(F.col("receipts") >= min_receipts)
+    total = bought.select("sale_id").distinct().agg(F.count("*").alias("total"))
+    often = bought.join(receipts, "product_id")
+    a, b = (often.select("sale_id", F.col("product_id").alias(f"product_{x}"), F.col("receipts").alias(f"receipts_{x}")) for x in "ab")
+    pairs = (a.join(b, "sale_id").where("product_a < product_b").groupBy("product_a", "product_b", "receipts_a", "receipts_b")
+             .agg(F.count("*").alias("receipts_together")).where(F.col("receipts_together") >= min_receipts))
+    lift = F.col("receipts_together").cast("double") * F.col("total") / (F.col("receipts_a").cast("double") * F.col("receipts_b"))
+    return pairs.crossJoin(total).select("product_a", "product_b", "receipts_together", "receipts_a", "receipts_b", lift.alias("lift"))

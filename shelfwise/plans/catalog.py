@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import (admission, alerts, categories, checks, forecast, maintenance, people, posting,
-                                  sales, suppliers)
+                                  purchasing, sales, suppliers)
 from shelfwise.operators import inventory as inv
 from shelfwise.plans import ingest, inventory_run
 from shelfwise.session import scratch_path
@@ -87,6 +87,10 @@ def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.payment_method_mix(_t(spark, tables_dir))
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str, min_receipts: int = 5) -> DataFrame:
+    return sales.products_bought_together(_t(spark, tables_dir), min_receipts)
+
+
 # Inventory
 
 def view_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,6 +179,10 @@ def turnover_display(spark: SparkSession, tables_dir: str, as_of: dt.date = REPO
     return inv.turnover_display(_t(spark, tables_dir), as_of, days, limit)
 
 
+def inventory_action_totals(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    return inv.inventory_action_totals(_t(spark, tables_dir), as_of)
+
+
 def demand_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE,
                     horizon: int = 7, weeks: int = 4) -> DataFrame:
     return forecast.demand_forecast(_t(spark, tables_dir), as_of, horizon, weeks)
@@ -250,6 +258,14 @@ def inactive_supplier_count(spark: SparkSession, tables_dir: str, as_of: dt.date
     return suppliers.inactive_supplier_count(_t(spark, tables_dir), as_of)
 
 
+def supplier_fill_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return purchasing.supplier_fill_rate(_t(spark, tables_dir))
+
+
+def supplier_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return purchasing.supplier_lead_times(_t(spark, tables_dir))
+
+
 # People, notifications, dashboards
 
 def list_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -392,6 +408,19 @@ def create_low_stock_notifications(spark: SparkSession, tables_dir: str, run_ts:
     return _job(maintenance.create_low_stock_notifications(_t(spark, tables_dir), run_ts), out_dir)
 
 
+def create_notifications(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = RUN_TIME,
+                         out_dir: str | None = None) -> DataFrame:
+    return _job(maintenance.create_notifications(_t(spark, tables_dir), run_ts), out_dir)
+
+
+def receive_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _job(purchasing.receive_deliveries(_t(spark, tables_dir)), out_dir)
+
+
+def new_product_defaults(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _job(admission.new_product_defaults(_t(spark, tables_dir)), out_dir)
+
+
 def add_products(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     return _job(admission.add_products(_t(spark, tables_dir)), out_dir)
 

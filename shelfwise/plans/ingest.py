@@ -14,12 +14,11 @@ Spark combines copies map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.checks import NOT_NULL
-from shelfwise.session import run_concurrently
+from shelfwise.session import run_concurrently, scratch_path
 from shelfwise.sources.schemas import PAYMENT_METHODS, ROLES, SCHEMAS
 from shelfwise.sources.tables import read_table
 
@@ -63,7 +62,10 @@ def ingest_store_tables(spark: SparkSession, raw_dir: str, out_dir: str, fmt: st
     root = out_dir.rstrip("/")
 
     def one(table: str) -> tuple:
-        flagged = ingest_table(read_table(spark, raw_dir, table, fmt), table).persist(StorageLevel.MEMORY_AND_DISK)
+        # Stored once in the shared folder, so that lost executors do not cost the shuffle again.
+        staged = scratch_path(spark, f"flagged-{table}")
+        ingest_table(read_table(spark, raw_dir, table, fmt), table).write.parquet(staged)
+        flagged = spark.read.parquet(staged)
         cols = list(SCHEMAS[table].names)
         flagged.where(F.col("_rule").isNull()).select(*cols).write.parquet(f"{root}/clean/{table}.parquet")
         (flagged.where(F.col("_rule").isNotNull())
@@ -73,7 +75,6 @@ def ingest_store_tables(spark: SparkSession, raw_dir: str, out_dir: str, fmt: st
             F.sum("_copies").alias("rows_read"), F.sum(F.col("_copies") - 1).alias("duplicates"),
             F.count_if(F.col("_rule").isNotNull()).alias("quarantined"),
             F.count_if(F.col("_rule").isNull()).alias("clean")).first()
-        flagged.unpersist()
         return (table, int(row["rows_read"] or 0), int(row["duplicates"] or 0), int(row["quarantined"]),
                 int(row["clean"]))
 

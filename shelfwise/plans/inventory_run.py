@@ -1,6 +1,6 @@
 """The nightly inventory run: every stock report for one as-of date, stored.
 
-The run pins one version of its inputs first: the product table and the
+The run pins one version of its inputs first: products, categories and the
 per-product sales summary (the only part that reads the large sales tables)
 are written once below the session's checkpoint folder, and every report is
 computed from those copies. The sales history is therefore scanned once per
@@ -28,8 +28,10 @@ def inventory_optimization_run(t: StoreTables, as_of: dt.date, out_dir: str) ->
     spark = t.spark
     pinned = scratch_path(spark, "inventory-run")
     t.products.write.parquet(f"{pinned}/products")
+    t.categories.write.parquet(f"{pinned}/categories")
     inv.product_sales_summary(t, as_of).write.parquet(f"{pinned}/summary")
-    pt = t.replace(products=spark.read.parquet(f"{pinned}/products"))
+    pt = t.replace(products=spark.read.parquet(f"{pinned}/products"),
+                   categories=spark.read.parquet(f"{pinned}/categories"))
     summary = spark.read.parquet(f"{pinned}/summary")
     builders = {
         "dead_stock": lambda: inv.dead_stock(pt, as_of, summary),

@@ -3,7 +3,8 @@
 Every format is written by the executors, one file per partition: CSV files
 each carry a header line, JSON files hold one object per line, and each
 Markdown file is a complete table (header line, separator line, then one
-' | '-joined line per row). Nothing passes through the driver, so a report
+' | '-joined line per row, in which a backslash stands before backslashes and
+bars, and line breaks are written as \\n and \\r). Nothing passes through the driver, so a report
 of any size exports. An empty result writes nothing.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 FORMATS = ("csv", "json", "markdown")
@@ -32,6 +33,13 @@ def _markdown_lines(columns: list[str]):
     return per_partition
 
 
+def _markdown_cell(column: str) -> Column:
+    cell = F.coalesce(F.col(f"`{column}`").cast("string"), F.lit(""))
+    for plain, escaped in (("\\", "\\\\"), ("|", "\\|"), ("\n", "\\n"), ("\r", "\\r")):
+        cell = F.replace(cell, F.lit(plain), F.lit(escaped))
+    return cell
+
+
 def export_report(df: DataFrame, path: str, fmt: str) -> DataFrame:
     """Write `df` below folder `path` in format `fmt` (csv, json or
     markdown) and return one row: format, rows_written, written.
@@ -44,20 +52,14 @@ def export_report(df: DataFrame, path: str, fmt: str) -> DataFrame:
     spark = df.sparkSession
     if df.isEmpty():
         return spark.createDataFrame([(fmt, 0, False)], "format string, rows_written bigint, written boolean")
+    written = Observation()
+    rows = df.observe(written, F.count(F.lit(1)).alias("n"))
     if fmt == "csv":
-        # Values are written as they are: leading and trailing spaces are
-        # data (names may carry them), not padding.
-        keep = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        df.write.options(**keep).csv(path)
-        back = spark.read.options(**keep).csv(path)
+        # Leading and trailing spaces are data (names may carry them), and quotes are doubled.
+        rows.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
     elif fmt == "json":
-        df.write.json(path)
-        back = spark.read.json(path)
+        rows.write.option("ignoreNullFields", False).json(path)
     else:
-        cells = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
-        lines = df.select(F.concat_ws(" | ", *cells).alias("value"))
+        lines = rows.select(F.concat_ws(" | ", *map(_markdown_cell, df.columns)).alias("value"))
         lines.mapInPandas(_markdown_lines(df.columns), "value string").write.text(path)
-        back = spark.read.text(path).where(~F.col("value").isin(" | ".join(df.columns),
-                                                                " | ".join("---" for _ in df.columns)))
-    n = back.count()
-    return spark.createDataFrame([(fmt, n, True)], "format string, rows_written bigint, written boolean")
+    return spark.createDataFrame([(fmt, written.get["n"], True)], "format string, rows_written bigint, written boolean")

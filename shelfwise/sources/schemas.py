@@ -134,6 +134,29 @@ SCHEMAS: dict[str, StructType] = {
     "change_requests": CHANGE_REQUESTS,
 }
 
+# Purchases from suppliers, which come from the ordering system instead of the tills.
+PURCHASES: dict[str, StructType] = {
+    "purchase_orders": _schema(
+        ("order_id", LongType()),
+        ("supplier_id", LongType()),
+        ("order_date", DateType()),
+        ("status", StringType()),
+    ),
+    "purchase_order_items": _schema(
+        ("order_item_id", LongType()),
+        ("order_id", LongType()),
+        ("product_id", LongType()),
+        ("quantity", IntegerType()),
+        ("unit_price", MONEY),
+    ),
+    "purchase_deliveries": _schema(
+        ("delivery_id", LongType()),
+        ("order_item_id", LongType()),
+        ("delivered_at", TimestampNTZType()),
+        ("quantity", IntegerType()),
+    ),
+}
+
 # Primary key of each table (its first column).
 KEYS: dict[str, str] = {name: schema.fields[0].name for name, schema in SCHEMAS.items()}
 

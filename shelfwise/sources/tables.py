@@ -20,7 +20,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from shelfwise.sources.schemas import SCHEMAS
+from shelfwise.sources.schemas import PURCHASES, SCHEMAS
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     Parquet tables are `<root>/<name>.parquet` (a file or a folder of parts);
     CSV and JSON tables are `<root>/<name>.<fmt>`.
     """
-    schema = SCHEMAS[name]
+    schema = (SCHEMAS | PURCHASES)[name]
     reader = spark.read.schema(schema)
     path = f"{root.rstrip('/')}/{name}.{fmt}"
     if fmt == "parquet":
@@ -44,7 +44,7 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
 
 
 class StoreTables:
-    """The ten store tables as DataFrames, read on first use."""
+    """The store tables as DataFrames, read on first use."""
 
     def __init__(self, spark: SparkSession | None, root: str | None, fmt: str = "parquet",
                  frames: Mapping[str, DataFrame] | None = None, deduplicated: bool = False):
