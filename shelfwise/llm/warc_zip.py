@@ -226,4 +226,6 @@ def read_packages(packages: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(found, kinds)], names=names)
 
     ranges = packages.select("path").where("path IS NOT NULL").mapInArrow(locate, "path string, start long, length long")
-    return ranges.repartition("path", "start").mapInArrow(read, RECORDS)
+    # With a stated number of partitions Spark does not join them, small as these rows are: each stands for MBs to read.
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(tasks, "path", "start").mapInArrow(read, RECORDS)
