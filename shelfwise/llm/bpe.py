@@ -72,12 +72,11 @@ class Encoder:
                 inner = text.removesuffix(WORD_END) + END if text.endswith(WORD_END) and text != WORD_END else text
                 self.automaton.add_word(inner, (i, len(inner)))
         self.automaton.make_automaton()
-        self.fits = Memory(lambda pair: self.compatible(*pair), 1_000_000)
+        self.fits = Memory(lambda pair: self.compatible(*pair), 500_000)
         self.letter = dict(enumerate(_byte_letters()))
         self.split = regex.compile(model["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        self.words = Memory(self.word, 200_000)
+        self.words = Memory(self.word, 150_000)
         self.written = Memory(self._written)
-        self.packed = Memory(lambda chunk: np.array(self.chunk(chunk), "<i4").tobytes())
 
     def compatible(self, a: int, b: int, before: int = NEVER) -> bool:
         """Whether merging by rank leaves the border between the neighbours a and b
@@ -150,19 +149,29 @@ def _byte_letters() -> list[str]:
 
 
 class Memory(dict):
-    """Remembers what `make` returns for a key, for at most `most` keys at a time."""
+    """Remembers what `make` returns for a key.
 
-    def __init__(self, make, most: int = 300_000):
+    When `most` keys are held they become the older ones, and replace those before them. An older
+    key that is used again is taken back, so frequent keys stay and at most 2 * `most` are held.
+    """
+
+    def __init__(self, make, most: int = 250_000):
         super().__init__()
-        self.make, self.most = make, most
+        self.make, self.most, self.older = make, most, {}
 
     def __missing__(self, key):
-        if len(self) >= self.most:
-            self.clear()
-        value = self.make(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        self.age()
         self[key] = value
         return value
 
+    def age(self) -> None:
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+
 
 _ENCODERS: dict[int, Encoder] = {}
 

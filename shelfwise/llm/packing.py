@@ -7,7 +7,9 @@ documents become neighbours and share sequences.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -16,9 +18,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.bpe import ROWS, chunks, read_vocabulary, shared_encoder
+from tokenizers import Tokenizer
+
+from shelfwise.llm.bpe import ROWS, Memory, chunks, read_vocabulary
 
 FEATURES, DIMENSIONS, BITS = 1 << 14, 4, 8
+# Share of the documents whose places set the borders between tasks.
+SAMPLE = 0.05
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -53,12 +59,46 @@ def document_points(texts: list[str | None]) -> np.ndarray:
     projection = np.random.default_rng(7).standard_normal((FEATURES, DIMENSIONS), np.float32)
     points = np.zeros((len(texts), DIMENSIONS), np.float32)
     for i, text in enumerate(texts):
-        if words := set((text or "").split()):
-            features = np.fromiter(map(crc32, map(str.encode, words)), np.int64, len(words)) % FEATURES
+        if words := set((text or "").encode().split()):
+            features = np.fromiter(map(crc32, words), np.int64, len(words)) % FEATURES
             points[i] = projection.take(features, axis=0).sum(axis=0) / len(words) ** 0.5
     return np.clip((points + 4) * (1 << BITS) / 8, 0, (1 << BITS) - 1).astype(np.int64)
 
 
+class ChunkIds:
+    """Token ids of texts as little-endian 32-bit numbers. Parts between white space are encoded once
+    and remembered; those of many texts that are new are encoded together."""
+
+    def __init__(self, definition: str):
+        # Spark runs a task per core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.library = Tokenizer.from_str(definition)
+        self.library.no_truncation()
+        self.library.no_padding()
+        self.known = Memory(lambda chunk: self.encode([chunk])[0], 400_000)
+
+    def encode(self, parts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<i4").tobytes() for e in self.library.encode_batch_fast(parts, add_special_tokens=False)]
+
+    def of(self, texts: list[str | None]) -> Iterator[bytes]:
+        parts = [chunks(text or "") for text in texts]
+        new = [p for p in set(chain.from_iterable(parts)) if p not in self.known and p not in self.known.older]
+        self.known.age()
+        self.known.update(zip(new, self.encode(new)))
+        return (b"".join(map(self.known.__getitem__, p)) for p in parts)
+
+
+_CHUNK_IDS: dict[int, ChunkIds] = {}
+
+
+def shared_chunk_ids(definition: str) -> ChunkIds:
+    """The ChunkIds of `definition`, built once in each Python process."""
+    key = hash(definition)
+    if key not in _CHUNK_IDS:
+        _CHUNK_IDS[key] = ChunkIds(definition)
+    return _CHUNK_IDS[key]
+
+
 def pack(docs: DataFrame, size: int = 2048, end: int = 1, vocabulary: str | None = None, text: str = "text",
          key: str = "doc_id") -> DataFrame:
     """Sequences of at most `size` tokens that hold every document, cut where a sequence is full.
@@ -75,21 +115,32 @@ def pack(docs: DataFrame, size: int = 2048, end: int = 1, vocabulary: str | None
     definition = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
     kind = docs.schema[key].dataType.simpleString()
 
+    def places(rows: pa.RecordBatch) -> np.ndarray:
+        # The tie spreads copies, which share a place, over tasks; equal rows may change places.
+        keys = hilbert_keys(document_points(rows.column("text").to_pylist()))
+        return keys << 30 | rows.column("tie").to_numpy()
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(places(rows))], names=["place"])
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            keys = hilbert_keys(document_points(rows.column("text").to_pylist()))
-            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(keys)], names=["key", "text", "tie", "place"])
+            found = places(rows)
+            stretch = np.searchsorted(borders, found, "right").astype(np.int32)
+            yield pa.RecordBatch.from_arrays([rows.column("key"), rows.column("text"), pa.array(found), pa.array(stretch)],
+                                             names=["key", "text", "place", "stretch"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared_encoder(definition.value).packed.__getitem__
+        encoded = shared_chunk_ids(definition.value).of
         last = np.array([end], "<i4").tobytes()
         sequence, used = TaskContext.get().partitionId() << 40, 0
         rest: list[tuple] = []  # pieces of the sequence that is not full yet
         for batch in batches:
             for part in (batch.slice(i, ROWS) for i in range(0, batch.num_rows, ROWS)):
                 pieces = []
-                for name, value in zip(part.column("key").to_pylist(), part.column("text").to_pylist()):
-                    ids = b"".join(map(known, chunks(value or ""))) + last
+                for name, ids in zip(part.column("key").to_pylist(), encoded(part.column("text").to_pylist())):
+                    ids += last
                     tokens, start = len(ids) // 4, 0
                     while start < tokens:
                         length = min(tokens - start, size - used)
@@ -118,9 +169,14 @@ def pack(docs: DataFrame, size: int = 2048, end: int = 1, vocabulary: str | None
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                           names=["key", "start", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    # The tie spreads copies, which share a place, over tasks; equal rows may change places.
-    rows = docs.select(docs[key].alias("key"), docs[text].alias("text"), F.xxhash64(docs[key], F.monotonically_increasing_id()).alias("tie"))
-    return (rows.mapInArrow(place, f"key {kind}, text string, tie long, place long")
-            .repartitionByRange("place", "tie").sortWithinPartitions("place", "tie")
+    tie = F.xxhash64(docs[key], F.monotonically_increasing_id()).bitwiseAND(F.lit((1 << 30) - 1))
+    rows = docs.select(docs[key].alias("key"), docs[text].alias("text"), tie.alias("tie"))
+    # A sort by range would compute all places twice, once only to find its borders.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / tasks for i in range(1, tasks)]
+    borders = np.array(rows.sample(SAMPLE, seed=1).mapInArrow(sample, "place long").agg(
+        F.percentile_approx("place", shares, 20 * tasks)).first()[0] or [], np.int64) if shares else np.array([], np.int64)
+    return (rows.mapInArrow(place, f"key {kind}, text string, place long, stretch int")
+            .repartitionById(tasks, F.col("stretch")).sortWithinPartitions("place")
             .mapInArrow(fill, f"key {kind}, start long, ids binary, doc_tokens long, sequence_id long, offset long")
             .withColumnRenamed("key", key))
