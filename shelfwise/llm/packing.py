@@ -7,20 +7,23 @@ documents become neighbours and share sequences.
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from itertools import chain, filterfalse
+from unicodedata import is_normalized
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenizers import Tokenizer
 
-from shelfwise.llm.bpe import ROWS, Memory, chunks, read_vocabulary
+from shelfwise.llm.bpe import ROWS, WORD_END, Memory, chunks, read_vocabulary
 
 FEATURES, DIMENSIONS, BITS = 1 << 14, 4, 8
 # Share of the documents whose places set the borders between tasks.
@@ -66,28 +69,69 @@ def document_points(texts: list[str | None]) -> np.ndarray:
 
 
 class ChunkIds:
-    """Token ids of texts as little-endian 32-bit numbers. Parts between white space are encoded once
-    and remembered; those of many texts that are new are encoded together."""
+    """Token ids of texts as little-endian 32-bit numbers.
+
+    Parts between white space are remembered. New ones are taken apart into words, of which there are far
+    fewer, and the words that are new are encoded in one call.
+    """
+
+    BREAK = b"\xff" * 4  # stands between parts; no token has this number
 
     def __init__(self, definition: str):
         # Spark runs a task per core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        model = json.loads(definition)
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
-        self.known = Memory(lambda chunk: self.encode([chunk])[0], 400_000)
+        self.special = [t["content"] for t in model["added_tokens"]]
+        self.split = regex.compile(model["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + r"|\n").findall
+        vocab = model["model"]["vocab"]
+        self.ends = np.zeros(max(vocab.values()) + 1, bool)
+        self.ends[[i for token, i in vocab.items() if token.endswith(WORD_END)]] = True
+        self.known = Memory(lambda part: self.encode([part])[0], 300_000)
+        self.words = Memory(lambda word: self.encode_words([word])[0], 300_000)
+        self.words["\n"] = self.BREAK
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, told apart by the tokens that end a word."""
+        ids = np.array(self.library.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<i4")
+        cuts, whole = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist(), ids.tobytes()
+        return [whole[i:j] for i, j in zip([0, *cuts], cuts)]
 
     def encode(self, parts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<i4").tobytes() for e in self.library.encode_batch_fast(parts, add_special_tokens=False)]
+        if not parts:
+            return []
+        text = "\n".join(parts)
+        if any(token in text for token in self.special):
+            return [np.array(e.ids, "<i4").tobytes() for e in self.library.encode_batch_fast(parts, add_special_tokens=False)]
+        # The library composes characters and then writes each small by itself; lower() looks at a sigma's neighbours.
+        if is_normalized("NFC", text) and "\u03a3" not in text:
+            text = text.lower()
+        else:
+            text = "\n".join(map(self.library.normalizer.normalize_str, parts))
+        words = self.split(text)
+        if new := learn(self.words, words):
+            self.words.update(zip(new, self.encode_words(new)))
+        self.words["\n"] = self.BREAK
+        return b"".join(map(self.words.__getitem__, words)).split(self.BREAK)
 
     def of(self, texts: list[str | None]) -> Iterator[bytes]:
         parts = [chunks(text or "") for text in texts]
-        new = [p for p in set(chain.from_iterable(parts)) if p not in self.known and p not in self.known.older]
-        self.known.age()
+        new = learn(self.known, chain.from_iterable(parts))
         self.known.update(zip(new, self.encode(new)))
         return (b"".join(map(self.known.__getitem__, p)) for p in parts)
 
 
+def learn(memory: Memory, keys: Iterable[str]) -> list[str]:
+    """The keys that `memory` does not hold, after making room for them; older keys are taken back."""
+    memory.age()
+    missing = list(filterfalse(memory.__contains__, set(keys)))
+    back = list(filter(memory.older.__contains__, missing))
+    memory.update(zip(back, map(memory.older.__getitem__, back)))
+    return list(filterfalse(memory.older.__contains__, missing))
+
+
 _CHUNK_IDS: dict[int, ChunkIds] = {}
 
 
