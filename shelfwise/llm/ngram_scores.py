@@ -2,7 +2,8 @@
 
 The filter holds n-grams with their counts on a logarithmic scale: an n-gram of level l is
 inserted l times, once for each level. Asking for level after level until one is missing
-gives the level back. The filter has a fixed size, so it can be sent to every worker.
+gives the level back. The filter is as long as its n-grams need, and none is left out. It lies in
+segments; a small one is sent to every worker, for a large one the n-grams are sent to its segments.
 """
 
 from __future__ import annotations
@@ -18,14 +19,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shelfwise.llm.components import stored
-from shelfwise.llm.groups import runs
 
 SMOOTHING = 0.1
 BASE = 1.5  # ratio of the counts of neighbouring levels
-SEGMENTS, PROBES, BITS_EACH = 64, 4, 12
-COMMON = 1 << 16  # tokens that make up at least this part of all tokens have their exact counts sent along
-CONTEXTS = 1024  # most frequent tokens, of which pairs are counted
+PROBES, BITS_EACH = 4, 15
+SEGMENT = 1 << 20  # bytes
+COMMON = 1 << 16  # n-grams that make up at least this part of all have their exact counts sent along
 END = np.uint64(xxh64_intdigest(b"\n"))  # no token holds white space
+HALF = np.uint64(32)
 _hash = partial(xxh64_intdigest, seed=0)
 
 
@@ -36,7 +37,8 @@ def token_hashes(text: str | None) -> np.ndarray:
 
 
 def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return _mixed(first * np.uint64(0x9E3779B97F4A7C15) + second)
+    """Hashes of pairs; the upper half is that of the first token, so that its pairs can be counted."""
+    return (first >> HALF << HALF) | (_mixed(first * np.uint64(0x9E3779B97F4A7C15) + second) >> HALF)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -44,13 +46,18 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _followers(ends: np.ndarray) -> np.ndarray:
+    """Places of all tokens but the first of each text, given where the texts end."""
+    return np.delete(np.arange(ends[-1]), np.append(0, ends[:-1]))
+
+
 def held_out(key: str = "doc_id") -> Column:
     """Whether a document is kept out of training: one in ten, by its id (a null id: never)."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 10 == 0, F.lit(False))
 
 
 class Filter:
-    """The Bloom filter: SEGMENTS rows of bytes; an n-gram's hash says which row has it."""
+    """The Bloom filter: segments as rows of bytes; the lower half of an n-gram's hash says which row has it."""
 
     def __init__(self, rows: np.ndarray):
         self.rows = rows
@@ -71,7 +78,7 @@ class Filter:
     def levels(self, hashes: np.ndarray) -> np.ndarray:
         """Level per n-gram; 0 for one that is not held. Rarely too high, never too low."""
         found, asked, level = np.zeros(len(hashes), np.int64), np.arange(len(hashes)), 0
-        row = (hashes >> np.uint64(58)).astype(np.int64)
+        row = ((hashes & np.uint64(0xFFFFFFFF)) * np.uint64(len(self.rows)) >> HALF).astype(np.int64)
         while len(asked):
             level += 1
             held = np.ones(len(asked), bool)
@@ -82,114 +89,149 @@ class Filter:
         return found
 
 
-def _counts(docs: DataFrame, hashes) -> DataFrame:
-    """(gram, count) over all texts of `docs`; `hashes` gives a text's n-grams. Each batch is counted before the shuffle."""
+def _segment(gram: str, segments: int) -> Column:
+    return F.shiftrightunsigned(F.col(gram).bitwiseAND(0xFFFFFFFF) * segments, 32)
+
+
+def _stretches(segments: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where each run of equal values begins and ends."""
+    edges = np.flatnonzero(np.diff(segments)) + 1
+    return zip(np.append(0, edges), np.append(edges, len(segments)))
+
+
+def _counts(docs: DataFrame) -> DataFrame:
+    """(size, gram, count) of all tokens and all pairs of adjacent tokens. Each batch is counted before the shuffle."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [hashes(t.as_py()) for t in batch.column("text")]
-            grams, counts = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], names=["gram", "count"])
+        for batch in filter(len, batches):
+            texts = [token_hashes(t.as_py()) for t in batch.column("text")]
+            hashes, later = np.concatenate(texts), _followers(np.cumsum([len(t) for t in texts]))
+            for size, found in ((1, hashes), (2, pair_hashes(hashes[later - 1], hashes[later]))):
+                grams, counts = np.unique(found, return_counts=True)
+                for i in range(0, len(grams), 1 << 17):
+                    part = grams[i:i + (1 << 17)].view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), size, np.int32)), pa.array(part), pa.array(counts[i:i + (1 << 17)])],
+                                                     names=["size", "gram", "count"])
 
-    return docs.select("text").mapInArrow(count, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
+    # Most pairs of a batch occur once, so that adding up once more before the shuffle would not pay.
+    counted = docs.select("text").mapInArrow(count, "size int, gram long, count long").repartition("gram")
+    return counted.groupBy("size", "gram").agg(F.sum("count").alias("count"))
 
 
 def _level(count: Column) -> Column:
     return (F.floor(F.log(count.cast("double")) / log(BASE) + 1e-9) + 1).cast("int")
 
 
-class Model:
-    """What workers need to score texts; its size does not depend on the corpus."""
+class Counts:
+    """Counts of n-grams: exact for frequent ones, for the others the mean of their level in the filter."""
 
-    def __init__(self, tokens: DataFrame, training: DataFrame, filter_mb: int):
-        self.total, self.distinct = (v or 0 for v in tokens.agg(F.sum("count"), F.count("*")).first())
-        common = tokens.where(F.col("count") * COMMON >= self.total).orderBy(F.desc("count"), "gram").collect()
-        self.contexts = np.sort(np.array([r.gram for r in common[:CONTEXTS]], np.int64).view(np.uint64))
+    def __init__(self, grams: DataFrame):
+        levels = grams.groupBy(_level(F.col("count")).alias("level")).agg(F.count("*").alias("grams"), F.sum("count").alias("count")).collect()
+        self.total, self.distinct = sum(r["count"] for r in levels), sum(r.grams for r in levels)
+        common = grams.where(F.col("count") * COMMON >= self.total).collect()
         common.sort(key=lambda r: r.gram % (1 << 64))
         self.common = np.array([r.gram for r in common], np.int64).view(np.uint64)
-        self.common_counts = np.array([r["count"] for r in common], np.int64)
-
-        contexts = self.contexts
-        spark = training.sparkSession
-        sent = spark.sparkContext.broadcast(contexts)
-
-        def pairs(text: str | None) -> np.ndarray:
-            index = place(sent.value, token_hashes(text))
-            a, b = index[:-1], index[1:]
-            known = (a >= 0) & (b >= 0)
-            return (a[known] * CONTEXTS + b[known]).astype(np.uint64)
-
-        pair_counts = stored(_counts(training, pairs), "pair-counts")
-        follow = pair_counts.groupBy(F.expr(f"gram div {CONTEXTS}").alias("context")).agg(F.sum("count"), F.count("*")).collect()
-        self.following = np.zeros((2, max(1, len(contexts))))  # per context: tokens after it that are contexts too, and how many differ
-        for context, count, distinct in follow:
-            self.following[:, context] = count, distinct
-
-        def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                gram = batch.column("gram").to_numpy()
-                grams = pair_hashes(sent.value[gram // CONTEXTS], sent.value[gram % CONTEXTS])
-                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), batch.column("count")], names=["gram", "count"])
-
-        grams = tokens.withColumn("size", F.lit(1)).union(
-            pair_counts.mapInArrow(named, "gram long, count long").withColumn("size", F.lit(2))).withColumn("level", _level(F.col("count")))
-        self._fill(grams, filter_mb << 20)
-
-    def _fill(self, grams: DataFrame, size: int) -> None:
-        """Fills the filter with all n-grams from the lowest level on with which they fit."""
-        levels = grams.groupBy("size", "level").agg(F.count("*").alias("grams"), F.sum("count").alias("count")).collect()
-        lowest, room = max((r.level for r in levels), default=0) + 1, 8 * size // BITS_EACH
-        while lowest > 1 and (room := room - sum(r.grams * r.level for r in levels if r.level == lowest - 1)) >= 0:
-            lowest -= 1
+        self.exact = np.array([r["count"] for r in common] + [0], np.int64)  # the last for n-grams that are not common
         # The mean count of each level stands for the counts of its n-grams, so their sum stays right.
-        self.means = np.zeros((3, max((r.level for r in levels), default=0) + 50))
-        absent, absent_count = 0, 0
+        self.means = np.zeros(max((r.level for r in levels), default=0) + 50)
         for r in levels:
-            self.means[r["size"], r.level] = r["count"] / r.grams
-            if r["size"] == 1 and r.level < lowest:
-                absent, absent_count = absent + r.grams, absent_count + r["count"]
-        for mean in self.means[1:]:  # levels that only false positives reach
-            for level in range(1, len(mean)):
-                mean[level] = mean[level] or mean[level - 1]
-        self.means[1, 0] = absent_count / (absent + 1)
-        inserted = sum(r.grams * r.level for r in levels if r.level >= lowest)
-        length = max(64, BITS_EACH * inserted // 8 // SEGMENTS * 5 // 4)
+            self.means[r.level] = r["count"] / r.grams
+        for level in range(1, len(self.means)):  # levels that only false positives reach
+            self.means[level] = self.means[level] or self.means[level - 1]
+        self.bytes = BITS_EACH * sum(r.grams * r.level for r in levels) // 8
+        self.segments = self.bytes // SEGMENT + 1
+        self.length = max(64, self.bytes // self.segments + 1)
+        self.filter = None
+
+    def filled(self, grams: DataFrame) -> DataFrame:
+        """(segment, bits) of the filter with all `grams`."""
+        length = self.length
 
         def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in runs(batches, "segment"):
-                part = Filter(np.zeros((1, length), np.uint8))
-                part.insert(0, rows["gram"].to_numpy().view(np.uint64), rows["level"].to_numpy())
-                yield pa.RecordBatch.from_arrays([pa.array([int(rows["segment"].iloc[0])]), pa.array([part.rows.tobytes()])],
-                                                 names=["segment", "bits"])
-
-        self.rows = np.zeros((SEGMENTS, length), np.uint8)
-        kept = grams.where(F.col("level") >= lowest).select("gram", "level", F.shiftrightunsigned("gram", 58).alias("segment"))
-        for row in kept.repartition(SEGMENTS, "segment").sortWithinPartitions("segment").mapInArrow(fill, "segment long, bits binary").collect():
-            self.rows[row.segment] = np.frombuffer(row.bits, np.uint8)
-
-    def score(self, hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            done = lambda: pa.RecordBatch.from_arrays([pa.array([now], pa.int64()), pa.array([part.rows.tobytes()])], names=["segment", "bits"])
+            now = part = None
+            for batch in filter(len, batches):
+                segments, hashes, levels = (batch.column(c).to_numpy() for c in ("segment", "gram", "level"))
+                for a, b in _stretches(segments):
+                    if segments[a] != now:
+                        if part:
+                            yield done()
+                        now, part = int(segments[a]), Filter(np.zeros((1, length), np.uint8))
+                    part.insert(0, hashes[a:b].view(np.uint64), levels[a:b])
+            if part:
+                yield done()
+
+        placed = grams.select("gram", _level(F.col("count")).alias("level"), _segment("gram", self.segments).alias("segment"))
+        return stored(placed.repartition("segment").sortWithinPartitions("segment").mapInArrow(fill, "segment long, bits binary"), "filter")
+
+    def load(self, filled: DataFrame) -> "Counts":
+        """Takes in the whole filter."""
+        self.filter = Filter(np.zeros((self.segments, self.length), np.uint8))
+        for row in filled.toLocalIterator():
+            self.filter.rows[row.segment] = np.frombuffer(row.bits, np.uint8)
+        return self
+
+    def of(self, grams: np.ndarray) -> np.ndarray:
+        """Count per n-gram; 0 for one that never occurred."""
+        at = place(self.common, grams)
+        found, rest = self.exact[at].astype(float), np.flatnonzero(at < 0)
+        if self.filter:
+            found[rest] = self.means[self.filter.levels(grams[rest])]
+        return found
+
+
+class Model:
+    """What workers need to score texts: counts of tokens, of the different tokens that follow each, and of pairs."""
+
+    def __init__(self, tokens: DataFrame, pairs: DataFrame, send_mb: int):
+        followers = stored(pairs.groupBy(F.shiftrightunsigned("gram", 32).alias("gram")).agg(F.count("*").alias("count")), "followers")
+        self.tokens, self.followers, self.pairs = Counts(tokens), Counts(followers), Counts(pairs)
+        self.tokens.load(self.tokens.filled(tokens))
+        self.followers.load(self.followers.filled(followers))
+        self.whole = self.pairs.bytes <= send_mb << 20
+
+    def score(self, hashes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         """log10 probability of each token, given texts one after the other and where they end.
 
-        After a frequent token, the share of the pair is mixed with the token's own share; the more
-        different tokens follow the first one, the less the pair counts (Witten-Bell).
+        The share of a pair among those of its first token is mixed with the second token's own share;
+        the more different tokens follow the first one, the less the pair counts (Witten-Bell).
+        Without the filter of pairs, what hangs on it is left out: log10(min(count, most) + rest) for the
+        tokens at the places returned second, with their pairs, most and rest.
         """
         unique, back = np.unique(hashes, return_inverse=True)
-        held = Filter(self.rows)
-        counts = self.means[1, held.levels(unique)][back]
-        alone = (counts + SMOOTHING) / (self.total + SMOOTHING * (self.distinct + 1))
-        context = place(self.contexts, unique)[back]
-        before = np.append(-1, context[:-1])
-        before[ends[:-1]] = -1  # the first token of a text follows nothing
-        paired = np.flatnonzero(before >= 0)
-        follow, differ = self.following[:, before[paired]]
-        total = self.common_counts[np.searchsorted(self.common, self.contexts)][before[paired]]
-        weight = total / (total + differ)
-        both = np.flatnonzero(context[paired] >= 0)
-        pairs, where = np.unique(before[paired][both] * CONTEXTS + context[paired][both], return_inverse=True)
-        grams = pair_hashes(self.contexts[pairs // CONTEXTS], self.contexts[pairs % CONTEXTS])
-        share = np.zeros(len(paired))
-        share[both] = self.means[2, held.levels(grams)][where] / total[both]
-        alone[paired] = weight * share + (1 - weight * follow / total) * alone[paired]
-        return np.log10(alone)
+        seen, differ = self.tokens.of(unique), np.maximum(1, self.followers.of(unique >> HALF))
+        score = ((seen + SMOOTHING) / (self.tokens.total + SMOOTHING * (self.tokens.distinct + 1)))[back]
+        later = _followers(ends)
+        before, grams = back[later - 1], pair_hashes(hashes[later - 1], hashes[later])
+        most, rest = seen[before], differ[before] * score[later]
+        score[later] = (np.minimum(self.pairs.of(grams), most) + rest) / (most + differ[before])
+        open_ = np.flatnonzero(place(self.pairs.common, grams) < 0) if not self.whole else np.zeros(0, np.int64)
+        score[later[open_]] = 1 / (most + differ[before])[open_]
+        return np.log10(score), later[open_], [grams[open_].view(np.int64), most[open_], rest[open_]]
+
+
+def _open_scores(asked: DataFrame, pair_filter: DataFrame, pairs: Counts) -> DataFrame:
+    """(row, open_score): the sum of what `Model.score` left out, found by sending each pair to its segment.
+
+    Frequent pairs are not among them, so no segment gets many more than others.
+    """
+    means, length = pairs.means, pairs.length
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now = part = None
+        for batch in filter(len, batches):
+            segments, bits = batch.column("segment").to_numpy(), batch.column("bits")
+            for a, b in _stretches(segments):
+                if segments[a] != now:  # its bits come first
+                    now, part = segments[a], Filter(np.frombuffer(bits[a].as_py() or bytes(length), np.uint8)[None])
+                a += bits[a].is_valid
+                if a < b:
+                    gram, most, rest = (batch.column(c).slice(a, b - a).to_numpy() for c in ("gram", "most", "rest"))
+                    found = np.log10(np.minimum(means[part.levels(gram.view(np.uint64))], most) + rest)
+                    yield pa.RecordBatch.from_arrays([batch.column("row").slice(a, b - a), pa.array(found)], names=["row", "score"])
+
+    asked = asked.withColumn("segment", _segment("gram", pairs.segments))
+    both = asked.unionByName(pair_filter, allowMissingColumns=True).repartition("segment").sortWithinPartitions("segment", F.col("bits").isNull())
+    return both.mapInArrow(look_up, "row long, score double").groupBy("row").agg(F.sum("score").alias("open_score"))
 
 
 def place(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -200,47 +242,58 @@ def place(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(known[at] == hashes, at, -1)
 
 
-def score_documents(docs: DataFrame, filter_mb: int = 16, key: str = "doc_id") -> DataFrame:
+def score_documents(docs: DataFrame, send_mb: int = 256, key: str = "doc_id") -> DataFrame:
     """Per row of `docs`: `key`, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
     Learns from the documents that are not held out and scores all. base_score uses the exact counts of
-    single tokens, score the model in the filter of at most about `filter_mb` MB; if there are more n-grams,
-    the rarest share the mean of their counts. Null and empty texts consist of their end alone.
+    single tokens, score the model with all tokens and pairs. A filter of pairs of more than `send_mb` MB
+    stays in its segments and is asked there, with the same scores. Null and empty texts consist of their end alone.
     Tokens are told apart by 64-bit hashes. Without any training text all tokens are unknown.
     """
     rows = docs.select(docs[key].alias("key"), docs["text"].alias("text")).withColumn("held_out", held_out("key"))
-    training = rows.where("NOT held_out")
-    tokens = stored(_counts(training, token_hashes), "token-counts")
-    model = Model(tokens, training, filter_mb)
-    total, distinct = model.total, model.distinct
+    counted = stored(_counts(rows.where("NOT held_out")), "gram-counts")
+    tokens = stored(counted.where("size = 1").select("gram", "count"), "token-counts")
+    pairs = counted.where("size = 2").select("gram", "count")
+    model = Model(tokens, pairs, send_mb)
+    pair_filter = model.pairs.filled(pairs)
+    if model.whole:
+        model.pairs.load(pair_filter)
+    total, distinct = model.tokens.total, model.tokens.distinct
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
-        over = np.log10(model.total + SMOOTHING * (model.distinct + 1))
+        tokens, over = model.tokens, np.log10(total + SMOOTHING * (distinct + 1))
         for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
             texts = [token_hashes(t.as_py()) for t in batch.column("text")]
             hashes, sizes = np.concatenate(texts), np.array([len(t) for t in texts])
             ends = np.cumsum(sizes)
             starts = ends - sizes
-            common = place(model.common, hashes)
-            exact = np.where(common >= 0, np.log10(model.common_counts[common] + SMOOTHING) - over, 0) if len(model.common) else np.zeros(len(hashes))
+            common = place(tokens.common, hashes)
+            exact = np.where(common >= 0, np.log10(tokens.exact[common] + SMOOTHING) - over, 0)
             rare = np.flatnonzero(common < 0)
-            cuts = np.append(0, np.searchsorted(rare, ends)).astype(np.int32)
+            cuts = lambda places: pa.array(np.append(0, np.searchsorted(places, ends)).astype(np.int32))
+            scores, left, asked = model.score(hashes, ends)
             yield pa.RecordBatch.from_arrays([
                 batch.column("key"), batch.column("held_out"), pa.array(sizes), pa.array(np.add.reduceat((common >= 0).astype(np.int64), starts)),
-                pa.array(np.add.reduceat(exact, starts)), pa.array(np.add.reduceat(model.score(hashes, ends), starts)),
-                pa.ListArray.from_arrays(pa.array(cuts), pa.array(hashes[rare].view(np.int64)))],
-                names=["key", "held_out", "n_tokens", "n_common", "common_score", "score", "rare"])
+                pa.array(np.add.reduceat(exact, starts)), pa.array(np.add.reduceat(scores, starts)),
+                pa.ListArray.from_arrays(cuts(rare), pa.array(hashes[rare].view(np.int64))),
+                pa.ListArray.from_arrays(cuts(left), pa.StructArray.from_arrays([pa.array(a) for a in asked], ["gram", "most", "rest"]))],
+                names=["key", "held_out", "n_tokens", "n_common", "common_score", "score", "rare", "asked"])
 
-    scored = rows.mapInArrow(score, f"key {docs.schema[key].dataType.simpleString()}, held_out boolean, n_tokens long, "
-                                    "n_common long, common_score double, score double, rare array<long>")
+    scored = rows.mapInArrow(score, f"key {docs.schema[key].dataType.simpleString()}, held_out boolean, n_tokens long, n_common long, "
+                                    "common_score double, score double, rare array<long>, asked array<struct<gram:long,most:double,rest:double>>")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
     # Exact counts of the other tokens are too many to send along; they are joined.
     rare = (scored.select("row", F.explode("rare").alias("gram")).join(tokens, "gram", "left").groupBy("row").agg(
         F.count("count").alias("n_rare"), F.sum(F.log10((F.coalesce("count", F.lit(0)) + SMOOTHING))).alias("rare_score"), F.count("*").alias("n")))
     over = F.log10(F.lit(total + SMOOTHING * (distinct + 1)))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    result = scored.drop("rare", "asked").join(rare, "row", "left")
+    if not model.whole:
+        asked = scored.select("row", F.explode("asked").alias("pair")).select("row", "pair.*")
+        result = result.join(_open_scores(asked, pair_filter, model.pairs), "row", "left").withColumn(
+            "score", F.col("score") + F.coalesce("open_score", F.lit(0.0)))
+    return result.select(
         F.col("key").alias(key), "held_out", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("common_score") + F.coalesce(F.col("rare_score") - F.col("n") * over, F.lit(0.0))).alias("base_score"), "score")

@@ -29,6 +29,29 @@ def test_scores_equal_exact_counts_and_pairs_help(spark):
     assert rows.score[rows.held_out].sum() > 0.95 * rows.base_score[rows.held_out].sum()
 
 
+def test_every_pair_counts_however_rare_and_wherever_the_filter_lies(spark):
+    chance = random.Random(5)
+    texts = [words(chance, 300, 3000) for _ in range(300)]
+    # 1,500 pairs of rare words, each seen twice in training, and a held-out text made of some of them.
+    pairs = [f"left{i} right{i}" for i in range(1500)]
+    held = next(i for i in range(300, 400) if crc32(str(i).encode()) % 10 == 0)
+    free = [i for i in range(300) if crc32(str(i).encode()) % 10]
+    for i, pair in enumerate(pairs * 2):
+        texts[free[i % len(free)]] += " " + pair
+    texts += ["filler"] * (held - 300) + [" ".join(pairs[:100]), " ".join(f"left{i} right{i + 1}" for i in range(100))]
+    whole, asked = (ngram_scores.score_documents(documents(spark, texts), send_mb=mb).toPandas().sort_values("doc_id") for mb in (256, 0))
+    assert np.allclose(whole.score, asked.score)
+    assert whole.score.iloc[held] > whole.base_score.iloc[held] + 150
+    tokens = [t.split() + ["\n"] for t in texts]
+    training = [t for i, t in enumerate(tokens) if crc32(str(i).encode()) % 10]
+    one, two = Counter(w for t in training for w in t), Counter(p for t in training for p in zip(t, t[1:]))
+    after = Counter(a for a, _ in two)
+    alone = lambda w: (one[w] + 0.1) / (one.total() + 0.1 * (len(one) + 1))
+    mixed = lambda a, b: (two[a, b] + max(1, after[a]) * alone(b)) / (one[a] + max(1, after[a]))
+    exact = [log10(alone(t[0])) + sum(log10(mixed(a, b)) for a, b in zip(t, t[1:])) for t in tokens]
+    assert np.allclose(whole.score, exact, rtol=0.02)
+
+
 def test_scores_of_odd_rows_and_of_nothing(spark):
     assert ngram_scores.score_documents(odd_documents(spark)).where("score < 0 AND base_score < 0").count() == 7
     assert ngram_scores.score_documents(odd_documents(spark).limit(0)).count() == 0
