@@ -19,15 +19,18 @@ from shelfwise.llm.components import stored
 SPACE = r"[\x20\x09-\x0D]+"
 NOT_SYMBOL = r"[^#*$%&|<>]+"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+ALL_COUNTS = [*COUNTS, "n_stuttered"]
 # Figures that rules may test, as shares or means, so that they do not depend on a text's length.
 FIGURES = {
     "symbol_share": "n_symbols / greatest(word_chars, 1)",
     "word_length": "word_chars / greatest(n_words, 1)",
     "repeat_share": "n_repeat_words / greatest(n_words, 1)",
     "dup_line_rate": "n_dup_lines / greatest(n_words, 1)",
+    "stutter_share": "n_stuttered / greatest(n_words, 1)",
     "words": "double(n_words)",
 }
-STEPS = 8
+# Where thresholds are taken among the values of a figure that are not 0: evenly, and in both tails.
+SHARES = [0.01, 0.04, *(i / 9 for i in range(1, 9)), 0.96, 0.99]
 WINDOW = 8
 
 
@@ -41,11 +44,12 @@ Rule = list[Condition]
 
 
 def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """`docs` with COUNTS (all long); a null text counts as empty.
+    """`docs` with ALL_COUNTS (all long); a null text counts as empty.
 
     n_words words between white space, word_chars characters in them, n_symbols characters out
     of #*$%&|<>, n_dup_lines lines with a word that equal an earlier line, n_repeat_words words
-    in windows of WINDOW words that occur twice or more in the text, the first time included.
+    in windows of WINDOW words that occur twice or more in the text, the first time included,
+    n_stuttered words that equal the word before them.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     split = docs.select("*", F.array_remove(F.split(whole, SPACE), "").alias("_words"),
@@ -57,6 +61,7 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         *docs.columns, size.cast("long").alias("n_words"), F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace(whole, NOT_SYMBOL, "")).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+        F.size(F.filter("_words", lambda word, i: word == F.get("_words", i - 1))).cast("long").alias("n_stuttered"),
         windows.alias("_windows"))
     return hashed.withColumn("n_repeat_words", _covered(F.col("_windows")).cast("long")).drop("_windows")
 
@@ -81,17 +86,17 @@ def base_failed() -> Column:
 def labelled_cells(counted: DataFrame, labels: DataFrame) -> tuple[dict[str, list[float]], np.ndarray]:
     """Thresholds per figure, and a table of labelled documents counted by cell.
 
-    A cell is a combination of intervals between thresholds, so there are at most
-    (2 * STEPS + 1) ** len(FIGURES) cells however many documents are labelled. Columns: the intervals
+    A cell is a combination of intervals between thresholds, so documents that are alike share one. Columns: the intervals
     per figure, then good and bad documents for growing rules, then good and bad ones for pruning.
     """
     known = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     rows = counted.join(known, "doc_id").where(~base_failed()).select(
         "doc_id", "quality", *[F.expr(e).alias(f) for f, e in FIGURES.items()])
-    steps = [F.percentile_approx(f, [(i + 1) / (STEPS + 1) for i in range(STEPS)], 1000).alias(f) for f in FIGURES]
+    # Most texts have no repeated line, say; 0 is one value, and the others are resolved among themselves.
+    steps = [F.percentile_approx(F.nullif(F.col(f), F.lit(0.0)), SHARES, 1000).alias(f) for f in FIGURES]
     # Good and bad documents each give thresholds, so that both spreads are resolved however rare one is.
     cuts = rows.groupBy(F.col("quality") > 0).agg(*steps).collect()
-    values = {f: sorted({v for row in cuts for v in row[f]}) for f in FIGURES}
+    values = {f: sorted({0.0, *(v for row in cuts for v in row[f] or ())}) for f in FIGURES}
     # Midway between values that occur, so that a rule keeps its distance from good documents.
     thresholds = {f: [(a + b) / 2 for a, b in zip(v, v[1:])] for f, v in values.items()}
     place = [sum(((F.col(f) > t).cast("int") for t in thresholds[f]), F.lit(0)) for f in FIGURES]
@@ -143,7 +148,7 @@ def learn_rules(thresholds: dict[str, list[float]], cells: np.ndarray, precision
 
 
 def verdict(rules: list[Rule]) -> Column:
-    """The decision list over COUNTS: false where the first rule that applies rejects, else true."""
+    """The decision list over ALL_COUNTS: false where the first rule that applies rejects, else true."""
     kept = F.when(base_failed(), False)
     for rule in rules:
         met = F.lit(True)
@@ -161,15 +166,15 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     several qualities counts. Without labels of both kinds only the fixed rules apply. Null and
     empty texts fail for having too few words. Repeated rows are judged alike.
     """
-    counted = stored(with_counts(docs.select("doc_id", "text")).select("doc_id", *COUNTS), "text-counts")
+    counted = stored(with_counts(docs.select("doc_id", "text")).select("doc_id", *ALL_COUNTS), "text-counts")
     rules = learn_rules(*labelled_cells(counted, labels))
-    return counted.select("*", base_failed().alias("base_failed"), verdict(rules).alias("kept"))
+    return counted.select("doc_id", *COUNTS, base_failed().alias("base_failed"), verdict(rules).alias("kept"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows and columns of `docs` that `judge_quality` keeps."""
     labelled = docs.select("doc_id", "text").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    rules = learn_rules(*labelled_cells(stored(with_counts(labelled).select("doc_id", *COUNTS), "labelled-counts"), labels))
+    rules = learn_rules(*labelled_cells(stored(with_counts(labelled).select("doc_id", *ALL_COUNTS), "labelled-counts"), labels))
     names = {c: f"_{i}_own" for i, c in enumerate(docs.columns)}
     own = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()])
     # The row number keeps the condition above the counts; pushed below them, it would compute them again for each use.

@@ -86,6 +86,17 @@ def test_learned_rules_reject_what_was_labelled_bad(spark):
     assert kept.columns == docs.columns and kept.count() == 150
 
 
+def test_rare_kinds_of_junk_get_rules_too(spark):
+    chance = random.Random(7)
+    good = [words(chance, 60) for _ in range(300)]
+    marked = [" ".join(w + "***" for w in words(chance, 60).split()) for _ in range(270)]
+    stuttering = [f"{words(chance, 30)}{' again' * 6} {words(chance, 24)}" for _ in range(30)]
+    labels = spark.createDataFrame([(i, int(i < 300)) for i in range(600)], "doc_id long, quality int")
+    rows = quality_rules.judge_quality(documents(spark, good + marked + stuttering), labels).orderBy("doc_id").collect()
+    assert not any(r.base_failed for r in rows)
+    assert [r.doc_id for r in rows if r.kept] == list(range(300))
+
+
 def test_without_labels_only_fixed_rules_apply(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     rows = quality_rules.judge_quality(odd_documents(spark), labels).collect()
