@@ -25,6 +25,7 @@ IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SIGNS = re.compile("[0-9@]")
+WRITTEN_SIGNS = re.compile("[0-9@]|(?<![A-Za-z])[Aa][Tt](?![A-Za-z])")  # also the "at" of an address in disguise
 WINDOW, STRIDE = 96, 48
 CHARACTERS, HIDDEN, TAGS = 129, 16, len(KINDS) + 1
 SHORTEST = 7
@@ -183,10 +184,10 @@ class Tagger:
 
 
 def stretches(text: str) -> Iterator[tuple[int, str]]:
-    """(start, part) of the parts of a text that can hold personal data: windows on a fixed grid around digits
-    and @, joined where they overlap. Every kind has one of these signs."""
+    """(start, part) of the parts of a text that can hold personal data: windows on a fixed grid around digits,
+    @ and the word "at", joined where they overlap. Every kind has one of these signs."""
     first = last = -2
-    for match in SIGNS.finditer(text):
+    for match in WRITTEN_SIGNS.finditer(text):
         at = match.start() // STRIDE
         if at > last + 2:
             if last >= 0:
@@ -285,7 +286,7 @@ def find_personal_data(docs: DataFrame, sample: int = 1200, text: str = "text",
                 taken = [span[1:] for span in found] + failed
                 for part in parts if tagger else ():
                     for kind, start, end in tag_stretch(tagger, part["part"]):
-                        signed = SIGNS.search(part["part"], start, end)
+                        signed = (SIGNS if kind else WRITTEN_SIGNS).search(part["part"], start, end)
                         start, end = start + part["start"], end + part["start"]
                         if signed and end - start >= SHORTEST and not any(a < end and start < b for a, b in taken):
                             found.append((kind, start, end))
