@@ -52,6 +52,15 @@ def test_every_pair_counts_however_rare_and_wherever_the_filter_lies(spark):
     assert np.allclose(whole.score, exact, rtol=0.02)
 
 
+def test_filter_grows_by_segments_and_holds_ngrams_seen_once(spark):
+    grams = spark.range(0, 1_500_000, 1, 4).selectExpr("xxhash64(id) AS gram", "1L AS count")
+    counts = ngram_scores.Counts(grams)
+    counts.load(counts.filled(grams))
+    seen, unseen = (np.array([r[0] for r in spark.range(a, a + 3000).selectExpr("xxhash64(id)").collect()]).view(np.uint64) for a in (0, 1_500_000))
+    assert counts.segments > 2
+    assert (counts.of(seen) == 1).all() and (counts.of(unseen) == 0).mean() > 0.97
+
+
 def test_scores_of_odd_rows_and_of_nothing(spark):
     assert ngram_scores.score_documents(odd_documents(spark)).where("score < 0 AND base_score < 0").count() == 7
     assert ngram_scores.score_documents(odd_documents(spark).limit(0)).count() == 0
