@@ -43,6 +43,15 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     raise ValueError(f"unsupported table format: {fmt}")
 
 
+def stream_pattern(path: str) -> str:
+    """A pattern that only `path` matches.
+
+    A stream accepts a single file only through a pattern, while a pattern serves files and folders alike.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]" if path[-1].isalnum() else path
+
+
 class StoreTables:
     """The store tables as DataFrames, read on first use."""
 

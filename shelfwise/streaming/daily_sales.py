@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.sources.schemas import POS_SALES
+from shelfwise.sources.tables import stream_pattern
 
 
 def daily_sales_from_stream(receipts: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def read_daily_sales(spark: SparkSession, output_path: str) -> DataFrame:
 def start_daily_sales_stream(spark: SparkSession, source_dir: str, output_path: str, checkpoint: str,
                              file_filter: str = "*.parquet", files_per_batch: int | None = None,
                              available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start the query over Parquet receipt files arriving in `source_dir`.
+    """Start the query over Parquet receipt files arriving in `source_dir` (or one such file).
 
     `output_path` receives the complete daily table after every batch;
     `checkpoint` holds progress and state (use a folder on shared storage).
@@ -56,7 +57,7 @@ def start_daily_sales_stream(spark: SparkSession, source_dir: str, output_path:
     reader = spark.readStream.schema(POS_SALES).option("pathGlobFilter", file_filter)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    plan = daily_sales_from_stream(reader.parquet(source_dir))
+    plan = daily_sales_from_stream(reader.parquet(stream_pattern(source_dir)))
 
     def write_table(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output_path)

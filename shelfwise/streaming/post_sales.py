@@ -37,7 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators.posting import _verdict, line_id, prepare_requests, sequential_verdicts
 from shelfwise.sources.schemas import SALE_REQUESTS
-from shelfwise.sources.tables import StoreTables
+from shelfwise.sources.tables import StoreTables, stream_pattern
 
 REQUEST_COLUMNS = list(SALE_REQUESTS.names)
 # Running stock sums are cut into buckets of 2^20 arrival numbers.
@@ -189,12 +189,12 @@ class SalePosting:
 def start_post_sales_stream(posting: SalePosting, source_dir: str, checkpoint: str,
                             file_filter: str = "*.parquet", files_per_batch: int | None = None,
                             available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start posting the request files arriving in `source_dir`."""
+    """Start posting the request files arriving in `source_dir` (or one such file)."""
     spark = posting.spark
     reader = spark.readStream.schema(SALE_REQUESTS).option("pathGlobFilter", file_filter)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source_dir).select(
+    stream = reader.parquet(stream_pattern(source_dir)).select(
         *REQUEST_COLUMNS, F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_modification_time").alias("_mtime"), F.col("_metadata.row_index").alias("_row"))
     writer = stream.writeStream.foreachBatch(posting.process_batch).option("checkpointLocation", checkpoint)

@@ -34,7 +34,7 @@ RUNNERS = {name: fn for name, fn in inspect.getmembers(catalog, inspect.isfuncti
 @pytest.fixture(scope="module")
 def seed_dir(spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("seed")
-    for name, schema in S.SCHEMAS.items():
+    for name, schema in (S.SCHEMAS | S.PURCHASES).items():
         spark.createDataFrame(SEED.get(name, []), schema).write.parquet(str(root / f"{name}.parquet"))
     return str(root)
 

@@ -57,3 +57,14 @@ def test_stream_runs_on_the_library_session_settings(spark, tmp_path):
         assert got == want
     finally:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", old)
+
+
+def test_stream_reads_a_single_file_and_a_folder_of_that_name(spark, tmp_path):
+    file = os.path.join(data_path("odd"), "pos_sales.parquet")
+    folder = str(tmp_path / "pos_sales.parquet")
+    spark.read.parquet(file).repartition(3).write.parquet(folder)
+    results = []
+    for i, source in enumerate((file, folder)):
+        start_daily_sales_stream(spark, source, str(tmp_path / f"daily{i}"), str(tmp_path / f"ckpt{i}")).awaitTermination()
+        results.append({tuple(r) for r in spark.read.parquet(str(tmp_path / f"daily{i}")).collect()})
+    assert results[0] == results[1] and results[0]
