@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, chat_repair, embeddings, ngram_scores, packing, personal_data, quality_rules, secret_scan, simhash, warc_zip
+from shelfwise.llm import (bpe, chat_repair, embeddings, exact_duplicates, ngram_scores, packing, personal_data, quality_rules, secret_scan,
+                           simhash, spelling, token_alignment, warc_zip)
 from shelfwise.session import scratch_path
 
 
@@ -93,3 +94,22 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     number = lambda i: F.size(F.filter("base", lambda s: s.kind == i)).cast("long")
     return found.select("doc_id", *[number(i).alias(f"n_{k}") for i, k in enumerate(personal_data.KINDS)],
                         F.sha2(written("base"), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
+def align_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document, and how usual its links are in the corpus."""
+    aligned = token_alignment.align_documents(table(spark, folder, "documents"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def exact_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of those whose texts are equal but for white space."""
+    return exact_duplicates.exact_duplicates(table(spark, folder, "documents"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual form of every word that occurs three times or more, with one in 97 words misspelt on purpose."""
+    words = spelling.count_words(table(spark, folder, "documents")).where("n >= 3")
+    return spelling.group_variants(words).select("word", "form", "root", "n", "n_near", "form_n")
