@@ -32,7 +32,7 @@ def _summary(fn) -> str:
         import importlib
 
         for module in ("sales", "inventory", "categories", "suppliers", "people", "alerts", "checks",
-                       "maintenance", "admission", "posting", "forecast", "purchasing"):
+                       "maintenance", "admission", "posting", "forecast", "purchasing", "change_feed", "customer_merge"):
             target = getattr(importlib.import_module(f"shelfwise.operators.{module}"), fn.__name__, None)
             if target is not None and target.__doc__:
                 doc = target.__doc__

@@ -66,3 +66,26 @@ def exclusive_running_sum(df: DataFrame, part: str, order_num: str, tie: str, va
     return (running.join(offsets, [part, "_bucket"])
             .withColumn(out, F.col("_offset") + F.col("_inside"))
             .drop("_bucket", "_offset", "_inside"))
+
+
+def fold_in_order(steps: DataFrame, group: Sequence[str], order: str, base: str, added: str) -> DataFrame:
+    """One row per `group` with what its steps come to: `base`, the last value that was set (null if
+    none), and `added`, the sum of what was added after it. `order` is the place of the last step.
+
+    A step either sets (`base` is not null) or adds. Groups may themselves be folded again into larger
+    ones, as long as each holds a contiguous stretch of its larger group's order. So steps of a busy key
+    are first folded within short stretches of time, and no task sees more than one stretch.
+    """
+    last_set = F.max(F.when(F.col(base).isNotNull(), F.col(order))).over(Window.partitionBy(*group))
+    kept = steps.withColumn("_last_set", last_set).where(F.col("_last_set").isNull() | (F.col(order) >= F.col("_last_set")))
+    return kept.groupBy(*group).agg(F.max(order).alias(order), F.max(base).alias(base), F.sum(added).alias(added))
+
+
+def join_known(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """`df` left-joined with `other` on `key`, keeping rows without a key out of the shuffle, where all would meet in one task."""
+    keyed = df.where(F.col(key).isNotNull()).join(other, key, "left")
+    rest = df.where(F.col(key).isNull())
+    for field in other.schema.fields:
+        if field.name != key:
+            rest = rest.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return keyed.unionByName(rest)

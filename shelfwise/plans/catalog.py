@@ -16,8 +16,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import (admission, alerts, categories, checks, forecast, maintenance, people, posting,
-                                  purchasing, sales, suppliers)
+from shelfwise.operators import (admission, alerts, categories, change_feed, checks, customer_merge, forecast, maintenance,
+                                  people, posting, purchasing, sales, suppliers)
 from shelfwise.operators import inventory as inv
 from shelfwise.plans import ingest, inventory_run
 from shelfwise.session import scratch_path
@@ -393,6 +393,14 @@ def delete_employees(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return _job(maintenance.delete_employees(_t(spark, tables_dir)), out_dir)
 
 
+def apply_change_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _job(change_feed.apply_change_feed(_t(spark, tables_dir)), out_dir)
+
+
+def merge_duplicate_customers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _job(customer_merge.merge_duplicate_customers(_t(spark, tables_dir)), out_dir)
+
+
 def purge_old_sales(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE, days: int = 365,
                     out_dir: str | None = None) -> DataFrame:
     return _job(maintenance.purge_old_sales(_t(spark, tables_dir), as_of, days), out_dir)
