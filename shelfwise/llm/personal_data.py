@@ -29,6 +29,7 @@ WRITTEN_SIGNS = re.compile("[0-9@]|(?<![A-Za-z])[Aa][Tt](?![A-Za-z])")  # also t
 WINDOW, STRIDE = 96, 48
 CHARACTERS, HIDDEN, TAGS = 129, 16, len(KINDS) + 1
 SHORTEST = 7
+CHARACTERS_READ = 1 << 20  # by the tagger at a time
 SPANS = "array<struct<kind:int,start:int,end:int>>"
 
 
@@ -95,11 +96,11 @@ class Tagger:
         for way in "fb":
             self.weights |= {f"in_{way}": draw(CHARACTERS, 4 * HIDDEN), f"rec_{way}": draw(HIDDEN, 4 * HIDDEN)}
 
-    def _read(self, x: np.ndarray, way: str) -> tuple[np.ndarray, list]:
-        """Hidden states (time, window, HIDDEN) of one LSTM, and what its gradient needs."""
+    def _read(self, x: np.ndarray, way: str, learning: bool = True) -> tuple[np.ndarray, list]:
+        """Hidden states (time, window, HIDDEN) of one LSTM, and what its gradient needs if it is learning."""
         into, again = self.weights[f"in_{way}"], self.weights[f"rec_{way}"]
-        h = c = np.zeros((x.shape[1], HIDDEN))
-        states, kept = np.zeros((len(x), x.shape[1], HIDDEN)), []
+        h = c = np.zeros((x.shape[1], HIDDEN), into.dtype)
+        states, kept = np.zeros((len(x), x.shape[1], HIDDEN), into.dtype), []
         for t in range(len(x)):
             gates = into[x[t]] + h @ again
             i, f, o = np.split(_sigmoid(gates[:, :3 * HIDDEN] + 1), 3, axis=1)
@@ -108,7 +109,8 @@ class Tagger:
             c = f * c + i * g
             h = o * np.tanh(c)
             states[t] = h
-            kept.append((i, f, o, g, c, before, h_before))
+            if learning:
+                kept.append((i, f, o, g, c, before, h_before))
         return states, kept
 
     def _learn(self, x: np.ndarray, way: str, kept: list, error: np.ndarray) -> dict[str, np.ndarray]:
@@ -126,9 +128,14 @@ class Tagger:
             dh, dc = gates @ again.T, dc * f
         return {f"in_{way}": into_g, f"rec_{way}": again_g}
 
+    def rounded(self) -> "Tagger":
+        """The same tagger with 32-bit weights, which reads faster."""
+        self.weights = {k: v.astype(np.float32) for k, v in self.weights.items()}
+        return self
+
     def emissions(self, x: np.ndarray) -> np.ndarray:
         """Scores (window, time, tag) for windows given as character codes (window, time)."""
-        states = np.concatenate([self._read(x.T, "f")[0], self._read(x.T[::-1], "b")[0][::-1]], axis=2)
+        states = np.concatenate([self._read(x.T, "f", False)[0], self._read(x.T[::-1], "b", False)[0][::-1]], axis=2)
         return (states @ self.weights["tags"] + self.weights["bias"]).transpose(1, 0, 2)
 
     def gradients(self, x: np.ndarray, y: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
@@ -170,17 +177,24 @@ class Tagger:
                     self.weights[k] -= rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(spread[k] / (1 - 0.999 ** step)) + 1e-8)
         return self
 
-    def decode(self, scores: np.ndarray) -> np.ndarray:
-        """The best tags for scores (time, tag) as a whole."""
-        moves, best, back = self.weights["moves"], scores[0], []
-        for row in scores[1:]:
-            ways = best[:, None] + moves
-            back.append(ways.argmax(axis=0))
-            best = ways.max(axis=0) + row
-        tags = [int(best.argmax())]
-        for before in reversed(back):
-            tags.append(int(before[tags[-1]]))
-        return np.array(tags[::-1])
+    def decode(self, scores: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The best tags for each sequence as a whole. They lie one after the other in `scores` (place, tag) and
+        are decoded side by side, the longest first, so that at each step those that still go on come first."""
+        order = np.argsort(-sizes, kind="stable")
+        starts, sizes = starts[order], sizes[order]
+        going = np.searchsorted(-sizes, -np.arange(1, sizes[0]), "left")  # how many are longer than each step
+        best, back = scores[starts], []
+        for step, n in enumerate(going.tolist(), 1):
+            ways = best[:n, :, None] + self.weights["moves"]
+            back.append(ways.argmax(axis=1).astype(np.uint8))
+            best[:n] = ways.max(axis=1) + scores[starts[:n] + step]
+        tags, now = np.zeros(len(scores), np.uint8), best.argmax(axis=1)
+        for step in range(len(back), 0, -1):
+            n = going[step - 1]
+            tags[starts[:n] + step] = now[:n]
+            now[:n] = back[step - 1][np.arange(n), now[:n]]
+        tags[starts] = now
+        return tags
 
 
 def stretches(text: str) -> Iterator[tuple[int, str]]:
@@ -198,22 +212,38 @@ def stretches(text: str) -> Iterator[tuple[int, str]]:
         yield max(0, first - 1) * STRIDE, text[max(0, first - 1) * STRIDE:(last + 2) * STRIDE]
 
 
-def tag_stretch(tagger: Tagger, part: str) -> list[tuple[int, int, int]]:
-    """(kind, start, end) in a stretch. Each character's scores are averaged over the windows that hold
-    it, those counting most in which it lies near the middle; then the whole stretch is decoded at once."""
-    x = codes(part)
-    windows = max(1, -(-(len(x) - WINDOW) // STRIDE) + 1)
-    x = np.append(x, np.full((windows - 1) * STRIDE + WINDOW - len(x), 32))
-    scores, weights = np.zeros((len(x), TAGS)), np.zeros((len(x), 1))
-    middle = (np.minimum(np.arange(WINDOW), np.arange(WINDOW)[::-1]) + 1.0)[:, None]
-    for begin in range(0, windows, 256):
-        starts = np.arange(begin, min(windows, begin + 256)) * STRIDE
-        for start, found in zip(starts, tagger.emissions(np.stack([x[s:s + WINDOW] for s in starts]))):
-            scores[start:start + WINDOW] += middle * found
-            weights[start:start + WINDOW] += middle
-    tags = tagger.decode(scores / weights)[:len(part)]
-    edges = np.flatnonzero(np.diff(tags, prepend=0, append=0))
-    return [(int(tags[a]) - 1, int(a), int(b)) for a, b in zip(edges, edges[1:]) if tags[a]]
+def tag_stretches(tagger: Tagger, parts: list[str]) -> Iterator[list[tuple[int, int, int]]]:
+    """(kind, start, end) in each stretch. All are read together, CHARACTERS_READ at a time.
+
+    Each character's scores are averaged over the windows that hold it, those counting most in which it
+    lies near the middle; then each stretch is decoded as a whole.
+    """
+    upto = np.cumsum([len(p) for p in parts]) // CHARACTERS_READ
+    for cut in np.split(np.arange(len(parts)), np.flatnonzero(np.diff(upto)) + 1) if parts else ():
+        own = [parts[i] for i in cut]
+        windows = np.array([max(1, -(-(len(p) - WINDOW) // STRIDE) + 1) for p in own])
+        sizes = (windows - 1) * STRIDE + WINDOW
+        starts = np.cumsum(sizes) - sizes
+        x = codes("".join([p.ljust(n) for p, n in zip(own, sizes.tolist())]))
+        number = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+        places = (np.repeat(starts, windows) + number * STRIDE)[:, None] + np.arange(WINDOW)
+        scores, weights = np.zeros((len(x), TAGS), np.float32), np.zeros((len(x), 1), np.float32)
+        middle = (np.minimum(np.arange(WINDOW), np.arange(WINDOW)[::-1]) + 1).astype(np.float32)[:, None]
+        for begin in range(0, len(places), 1024):
+            block = slice(begin, begin + 1024)
+            found = middle * tagger.emissions(x[places[block]])
+            for odd in (0, 1):  # every other window, as neighbours overlap
+                some = number[block] % 2 == odd
+                scores[places[block][some]] += found[some]
+                weights[places[block][some]] += middle
+        tags = tagger.decode(scores / weights, starts, sizes)
+        for part, start in zip(own, starts.tolist()):
+            found = tags[start:start + len(part)]
+            if not found.any():
+                yield []
+                continue
+            edges = np.flatnonzero(np.diff(found.astype(np.int8), prepend=0, append=0)).tolist()
+            yield [(int(found[a]) - 1, a, b) for a, b in zip(edges, edges[1:]) if found[a]]
 
 
 def disguised(part: str, tags: np.ndarray, random: np.random.Generator) -> tuple[str, np.ndarray]:
@@ -274,18 +304,20 @@ def find_personal_data(docs: DataFrame, sample: int = 1200, text: str = "text",
     chosen = near.select("part", F.transform(inside, lambda s: F.array(s.kind, s.start - F.col("start"), s.end - F.col("start"))).alias("spans"))
     first = lambda found, count: chosen.where(found).distinct().orderBy(F.xxhash64("part"), "part").limit(count)
     windows = first(F.size("spans") > 0, sample * 2 // 3).union(first(F.size("spans") == 0, sample // 3)).collect()
-    tagger = train_tagger([(w.part, w.spans) for w in windows]) if any(w.spans for w in windows) else None
+    tagger = train_tagger([(w.part, w.spans) for w in windows]).rounded() if any(w.spans for w in windows) else None
     sent = docs.sparkSession.sparkContext.broadcast(tagger)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tagger = sent.value
         for batch in batches:
             out = []
-            for base, failed, parts in zip(*(batch.column(c).to_pylist() for c in ("base", "failed", "parts"))):
+            rows = list(zip(*(batch.column(c).to_pylist() for c in ("base", "failed", "parts"))))
+            tagged = tag_stretches(tagger, [part["part"] for *_, parts in rows for part in parts]) if tagger else None
+            for base, failed, parts in rows:
                 found = [(s["kind"], s["start"], s["end"]) for s in base]
                 taken = [span[1:] for span in found] + failed
                 for part in parts if tagger else ():
-                    for kind, start, end in tag_stretch(tagger, part["part"]):
+                    for kind, start, end in next(tagged):
                         signed = (SIGNS if kind else WRITTEN_SIGNS).search(part["part"], start, end)
                         start, end = start + part["start"], end + part["start"]
                         if signed and end - start >= SHORTEST and not any(a < end and start < b for a, b in taken):
