@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+import re
+from array import array
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +29,9 @@ from shelfwise.llm.components import stored
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE = "▁"  # stands for a space in the second vocabulary
 SECOND = np.uint32(1 << 31)  # added to ids of the second tokenizer, which tells them from those of the first
-REMEMBERED = 250_000  # windows that are remembered, none of more than LONG bytes of ids
+REMEMBERED = 200_000  # words and windows that are remembered, none longer than LONG characters or bytes of ids
 LONG = 256
+WORDS = re.compile(r"(?<=\S) (?=\S)")
 COMMON = 1 << 16  # pairs that make up at least this part of all have their counts sent along
 ROWS = 200  # rows that are handed back to Spark at a time
 LINKS = "array<struct<a:int,b:int,times:long>>"
@@ -43,30 +47,38 @@ class Aligner:
         # Without special tokens, so that their strings are ordinary text. Merges are ranked in the order of ids.
         self.first = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks={t: i for i, t in known.items()}, special_tokens={})
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces_model)
-        self.pieces = [self._piece(i) for i in range(self.second.get_piece_size())]
-        tokens = [known.get(i, b"") for i in range(max(known) + 1)]
-        self.sizes = [np.array([len(t) for t in own], np.int64) for own in (tokens, self.pieces)]
-        self.marked = [np.array([t[:1] == b" " for t in own]) for own in (tokens, self.pieces)]
+        self.spelled = [known.get(i, b"") for i in range(max(known) + 1)], [self._piece(i) for i in range(self.second.get_piece_size())]
+        self.sizes = [np.array([len(t) for t in own], np.int64) for own in self.spelled]
+        self.marked = [np.array([t[:1] == b" " for t in own]) for own in self.spelled]
         # Ids as they are written inside a group, and at the end of their side of it.
-        self.inside, self.last = ([np.array([f"{i}{mark}" for i in range(len(own))], object) for own, mark in zip((tokens, self.pieces), marks)]
+        self.inside, self.last = ([np.array([f"{i}{mark}" for i in range(len(own))], object) for own, mark in zip(self.spelled, marks)]
                                   for marks in (",,", "|;"))
+        crossing = any(re.search(rb"\S ", t) for own in self.spelled for t in own)
+        self.split = (lambda text: [text]) if crossing else WORDS.split
+        self.words: dict[str, tuple[bytes, bytes] | None] = {}
         self.windows: dict[bytes, tuple[str, bytes, bytes]] = {}
 
     def _piece(self, i: int) -> bytes:
         piece = self.second.id_to_piece(i)
         return bytes([int(piece[3:-1], 16)]) if self.second.is_byte(i) else piece.replace(SPACE, " ").encode()
 
-    def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
-        """Ids of the text, after a space, by both tokenizers; None where there are none or the two do not spell out the same bytes."""
-        if not text:
-            return None
-        whole = " " + text
-        a, b = self.first.encode_to_numpy(whole, disallowed_special=()), self.second.encode(text)
-        whole = whole.encode()
-        # The first one keeps all bytes in their order, so their number tells whether any is missing.
-        if self.sizes[0][a].sum() == len(whole) and b"".join(map(self.pieces.__getitem__, b)) == whole:
-            return a, np.array(b, np.uint32)
-        return None
+    def tokens(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
+        """Ids of each text, after a space, by both tokenizers; None where there are none or the two do not spell out the same bytes.
+
+        Unless a vocabulary has tokens that reach over a single space between other characters, the words
+        between such spaces are encoded once and remembered.
+        """
+        texts = [self.split(t) if t else [] for t in texts]
+        with remembered(self.words, texts, self._encode, LONG) as known:
+            for words in texts:
+                found = list(map(known.__getitem__, words))
+                yield tuple(np.frombuffer(b"".join(side), np.uint32) for side in zip(*found)) if found and None not in found else None
+
+    def _encode(self, words: list[str]) -> Iterator[tuple[bytes, bytes] | None]:
+        for word, b in zip(words, self.second.encode(words, num_threads=1)):
+            ids = self.first.encode_ordinary(" " + word), b
+            same = all(b"".join(map(own.__getitem__, i)) == b" " + word.encode() for own, i in zip(self.spelled, ids))
+            yield tuple(array("I", i).tobytes() for i in ids) if same else None
 
     def cut(self, ids: tuple[np.ndarray, np.ndarray]) -> list[bytes]:
         """The windows of a text: their ids of the first tokenizer, then those of the second, marked by SECOND."""
@@ -110,26 +122,33 @@ class Aligner:
 
     def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, str, np.ndarray, np.ndarray]]:
         """Per text: numbers of tokens of both kinds, of groups and of links; the groups; different links and how often each occurs."""
-        ids = list(map(self.tokens, texts))
+        ids = list(self.tokens(texts))
         cut = [self.cut(i) if i else [] for i in ids]
-        known = self.windows
-        new = list({w for windows in cut for w in windows if w not in known})
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = list({w for windows in cut for w in windows})
-        known.update(zip(new, self.align_windows(new)) if new else ())
-        for i, windows in zip(ids, cut):
-            if i:
-                texts, links, times = zip(*map(known.__getitem__, windows))
-                links, at = np.unique(np.frombuffer(b"".join(links), np.int64), return_inverse=True)
-                times = np.bincount(at, np.frombuffer(b"".join(times), np.int64)).astype(np.int64)
-                text = ";".join(texts)
-                yield len(i[0]), len(i[1]), text.count(";") + 1, int(times.sum()), text, links, times
-            else:
-                yield 0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for w in new:
-            if len(w) > LONG:  # hardly comes again
-                del known[w]
+        with remembered(self.windows, cut, self.align_windows, LONG) as known:
+            for i, windows in zip(ids, cut):
+                if i:
+                    texts, links, times = zip(*map(known.__getitem__, windows))
+                    links, at = np.unique(np.frombuffer(b"".join(links), np.int64), return_inverse=True)
+                    times = np.bincount(at, np.frombuffer(b"".join(times), np.int64)).astype(np.int64)
+                    text = ";".join(texts)
+                    yield len(i[0]), len(i[1]), text.count(";") + 1, int(times.sum()), text, links, times
+                else:
+                    yield 0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+
+@contextmanager
+def remembered(known: dict, lists: list[list], make: Callable[[list], Iterable], longest: int) -> Iterator[dict]:
+    """`known` with what `make` returns for every key in `lists`. Afterwards keys above `longest`, which hardly come again, are forgotten."""
+    new = list({key for keys in lists for key in keys if key not in known})
+    if len(known) + len(new) > REMEMBERED:
+        known.clear()
+        new = list({key for keys in lists for key in keys})
+    if new:
+        known.update(zip(new, make(new)))
+    yield known
+    for key in new:
+        if len(key) > longest:
+            del known[key]
 
 
 _ALIGNERS: dict[int, Aligner] = {}
