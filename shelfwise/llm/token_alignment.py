@@ -53,7 +53,7 @@ class Aligner:
         # Ids as they are written inside a group, and at the end of their side of it.
         self.inside, self.last = ([np.array([f"{i}{mark}" for i in range(len(own))], object) for own, mark in zip(self.spelled, marks)]
                                   for marks in (",,", "|;"))
-        crossing = any(re.search(rb"\S ", t) for own in self.spelled for t in own)
+        crossing = any(WORDS.search(t.decode(errors="ignore")) for own in self.spelled for t in own)
         self.split = (lambda text: [text]) if crossing else WORDS.split
         self.words: dict[str, tuple[bytes, bytes] | None] = {}
         self.windows: dict[bytes, tuple[str, bytes, bytes]] = {}
