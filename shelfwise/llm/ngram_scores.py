@@ -23,7 +23,8 @@ from shelfwise.llm.components import stored
 SMOOTHING = 0.1
 BASE = 1.5  # ratio of the counts of neighbouring levels
 PROBES, BITS_EACH = 4, 15
-SEGMENT = 1 << 20  # bytes
+SEGMENT = 1 << 16  # bytes
+OPEN = 1024  # segments that a task fills at a time
 COMMON = 1 << 16  # n-grams that make up at least this part of all have their exact counts sent along
 END = np.uint64(xxh64_intdigest(b"\n"))  # no token holds white space
 HALF = np.uint64(32)
@@ -81,9 +82,9 @@ class Filter:
         row = ((hashes & np.uint64(0xFFFFFFFF)) * np.uint64(len(self.rows)) >> HALF).astype(np.int64)
         while len(asked):
             level += 1
-            held = np.ones(len(asked), bool)
+            held = np.arange(len(asked))  # most that are missing fail the first probe
             for at, bit in self.places(hashes[asked], level):
-                held &= (self.rows[row[asked], at] & bit) > 0
+                held = held[(self.rows[row[asked[held]], at[held]] & bit[held]) > 0]
             asked = asked[held]
             found[asked] = level
         return found
@@ -112,9 +113,11 @@ def _counts(docs: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), size, np.int32)), pa.array(part), pa.array(counts[i:i + (1 << 17)])],
                                                      names=["size", "gram", "count"])
 
-    # Most pairs of a batch occur once, so that adding up once more before the shuffle would not pay.
-    counted = docs.select("text").mapInArrow(count, "size int, gram long, count long").repartition("gram")
-    return counted.groupBy("size", "gram").agg(F.sum("count").alias("count"))
+    # Most pairs of a batch occur once, so that adding up once more before the shuffle would not pay. N-grams are dealt
+    # by stretches of the filter, so that a task which reads their counts fills few segments.
+    stretches = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = docs.select("text").mapInArrow(count, "size int, gram long, count long").withColumn("stretch", _segment("gram", stretches).cast("int"))
+    return counted.repartition("stretch").groupBy("size", "stretch", "gram").agg(F.sum("count").alias("count")).drop("stretch")
 
 
 def _level(count: Column) -> Column:
@@ -143,31 +146,35 @@ class Counts:
         self.filter = None
 
     def filled(self, grams: DataFrame) -> DataFrame:
-        """(segment, bits) of the filter with all `grams`."""
+        """(segment, bits) of the filter with all `grams`. Where tasks share a segment it has several rows, to be laid over each other."""
         length = self.length
 
         def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            done = lambda: pa.RecordBatch.from_arrays([pa.array([now], pa.int64()), pa.array([part.rows.tobytes()])], names=["segment", "bits"])
-            now = part = None
+            parts: dict[int, Filter] = {}
+            done = lambda: (pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), pa.array([part.rows.tobytes()])], names=["segment", "bits"])
+                            for at, part in parts.items())
             for batch in filter(len, batches):
-                segments, hashes, levels = (batch.column(c).to_numpy() for c in ("segment", "gram", "level"))
+                segments = batch.column("segment").to_numpy()
+                order = np.argsort(segments, kind="stable")
+                segments, hashes, levels = segments[order], batch.column("gram").to_numpy()[order].view(np.uint64), batch.column("level").to_numpy()[order]
                 for a, b in _stretches(segments):
-                    if segments[a] != now:
-                        if part:
-                            yield done()
-                        now, part = int(segments[a]), Filter(np.zeros((1, length), np.uint8))
-                    part.insert(0, hashes[a:b].view(np.uint64), levels[a:b])
-            if part:
-                yield done()
+                    at = int(segments[a])
+                    if at not in parts:
+                        if len(parts) == OPEN:
+                            yield from done()
+                            parts.clear()
+                        parts[at] = Filter(np.zeros((1, length), np.uint8))
+                    parts[at].insert(0, hashes[a:b], levels[a:b])
+            yield from done()
 
         placed = grams.select("gram", _level(F.col("count")).alias("level"), _segment("gram", self.segments).alias("segment"))
-        return stored(placed.repartition("segment").sortWithinPartitions("segment").mapInArrow(fill, "segment long, bits binary"), "filter")
+        return stored(placed.mapInArrow(fill, "segment long, bits binary"), "filter")
 
     def load(self, filled: DataFrame) -> "Counts":
         """Takes in the whole filter."""
         self.filter = Filter(np.zeros((self.segments, self.length), np.uint8))
         for row in filled.toLocalIterator():
-            self.filter.rows[row.segment] = np.frombuffer(row.bits, np.uint8)
+            self.filter.rows[row.segment] |= np.frombuffer(row.bits, np.uint8)
         return self
 
     def of(self, grams: np.ndarray) -> np.ndarray:
@@ -221,9 +228,11 @@ def _open_scores(asked: DataFrame, pair_filter: DataFrame, pairs: Counts) -> Dat
         for batch in filter(len, batches):
             segments, bits = batch.column("segment").to_numpy(), batch.column("bits")
             for a, b in _stretches(segments):
-                if segments[a] != now:  # its bits come first
-                    now, part = segments[a], Filter(np.frombuffer(bits[a].as_py() or bytes(length), np.uint8)[None])
-                a += bits[a].is_valid
+                if segments[a] != now:
+                    now, part = segments[a], Filter(np.zeros((1, length), np.uint8))
+                while a < b and bits[a].is_valid:  # its bits come first
+                    part.rows[0] |= np.frombuffer(bits[a].as_py(), np.uint8)
+                    a += 1
                 if a < b:
                     gram, most, rest = (batch.column(c).slice(a, b - a).to_numpy() for c in ("gram", "most", "rest"))
                     found = np.log10(np.minimum(means[part.levels(gram.view(np.uint64))], most) + rest)
