@@ -71,10 +71,13 @@ class Filter:
             at = step % bits
             yield at >> np.uint64(3), np.left_shift(np.uint8(1), (at & np.uint64(7)).astype(np.uint8))
 
-    def insert(self, row: int, hashes: np.ndarray, levels: np.ndarray) -> None:
+    def insert(self, row: int | np.ndarray, hashes: np.ndarray, levels: np.ndarray) -> None:
+        """`row` is that of all n-grams, or of each."""
+        flat, start = self.rows.reshape(-1), np.broadcast_to(np.asarray(row, np.int64) * self.rows.shape[1], hashes.shape)
         for level in range(1, int(levels.max(initial=0)) + 1):
-            for at, bit in self.places(hashes[levels >= level], level):
-                np.bitwise_or.at(self.rows[row], at, bit)
+            some = levels >= level
+            for at, bit in self.places(hashes[some], level):
+                np.bitwise_or.at(flat, start[some] + at.astype(np.int64), bit)
 
     def levels(self, hashes: np.ndarray) -> np.ndarray:
         """Level per n-gram; 0 for one that is not held. Rarely too high, never too low."""
@@ -150,21 +153,17 @@ class Counts:
         length = self.length
 
         def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts: dict[int, Filter] = {}
-            done = lambda: (pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), pa.array([part.rows.tobytes()])], names=["segment", "bits"])
-                            for at, part in parts.items())
+            rows: dict[int, int] = {}  # of the open segments
+            part = None
+            done = lambda: (pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), pa.array([part.rows[row].tobytes()])], names=["segment", "bits"])
+                            for at, row in rows.items())
             for batch in filter(len, batches):
-                segments = batch.column("segment").to_numpy()
-                order = np.argsort(segments, kind="stable")
-                segments, hashes, levels = segments[order], batch.column("gram").to_numpy()[order].view(np.uint64), batch.column("level").to_numpy()[order]
-                for a, b in _stretches(segments):
-                    at = int(segments[a])
-                    if at not in parts:
-                        if len(parts) == OPEN:
-                            yield from done()
-                            parts.clear()
-                        parts[at] = Filter(np.zeros((1, length), np.uint8))
-                    parts[at].insert(0, hashes[a:b], levels[a:b])
+                found, own = np.unique(batch.column("segment").to_numpy(), return_inverse=True)
+                if part is None or len(rows) + len(found) > len(part.rows):
+                    yield from done()
+                    rows, part = {}, Filter(np.zeros((max(OPEN, len(found)), length), np.uint8))
+                places = np.array([rows.setdefault(at, len(rows)) for at in found.tolist()])
+                part.insert(places[own], batch.column("gram").to_numpy().view(np.uint64), batch.column("level").to_numpy())
             yield from done()
 
         placed = grams.select("gram", _level(F.col("count")).alias("level"), _segment("gram", self.segments).alias("segment"))
