@@ -29,7 +29,7 @@ from shelfwise.llm.components import stored
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE = "▁"  # stands for a space in the second vocabulary
 SECOND = np.uint32(1 << 31)  # added to ids of the second tokenizer, which tells them from those of the first
-REMEMBERED = 200_000  # words and windows that are remembered, none longer than LONG characters or bytes of ids
+REMEMBERED = 300_000  # words and windows that are remembered, none longer than LONG characters or bytes of ids
 LONG = 256
 WORDS = re.compile(r"(?<=\S) (?=\S)")
 COMMON = 1 << 16  # pairs that make up at least this part of all have their counts sent along
@@ -141,8 +141,9 @@ def remembered(known: dict, lists: list[list], make: Callable[[list], Iterable],
     """`known` with what `make` returns for every key in `lists`. Afterwards keys above `longest`, which hardly come again, are forgotten."""
     new = list({key for keys in lists for key in keys if key not in known})
     if len(known) + len(new) > REMEMBERED:
+        used = {key: known[key] for keys in lists for key in keys if key in known}  # frequent ones are among them
         known.clear()
-        new = list({key for keys in lists for key in keys})
+        known.update(used)
     if new:
         known.update(zip(new, make(new)))
     yield known
