@@ -47,14 +47,6 @@ def customer_analytics(t: StoreTables) -> DataFrame:
         F.col("_spent").cast("decimal(38,2)").alias("total_spent"), "last_visit")
 
 
-CUSTOMER_ANALYTICS_SQL = """
-SELECT c.customer_id, c.name, c.phone, c.email, COUNT(*) AS total_visits, SUM(s.total_amount) AS total_spent,
-       MAX(s.sale_time) AS last_visit
-FROM customers c JOIN (SELECT DISTINCT * FROM pos_sales) s ON s.customer_id = c.customer_id
-GROUP BY c.customer_id, c.name, c.phone, c.email
-"""
-
-
 def customer_lifetime_value(t: StoreTables) -> DataFrame:
     """Per customer with receipts: visits, lifetime value, exact average
     visit value rounded half up to cents, last visit."""
@@ -65,15 +57,6 @@ def customer_lifetime_value(t: StoreTables) -> DataFrame:
         "last_visit")
 
 
-CUSTOMER_LIFETIME_VALUE_SQL = """
-SELECT c.customer_id, c.name, c.phone, COUNT(*) AS total_visits, SUM(s.total_amount) AS lifetime_value,
-       CAST(sign(SUM(s.total_amount)) * ((2 * abs(CAST(SUM(s.total_amount) * 100 AS HUGEINT)) + COUNT(*)) // (2 * COUNT(*))) AS DECIMAL(38,0)) / 100 AS avg_visit_value,
-       MAX(s.sale_time) AS last_visit
-FROM customers c JOIN (SELECT DISTINCT * FROM pos_sales) s ON s.customer_id = c.customer_id
-GROUP BY c.customer_id, c.name, c.phone
-"""
-
-
 def customer_purchase_history(t: StoreTables, limit: int = 20) -> DataFrame:
     """For every customer, the `limit` newest receipts served by a known
     cashier (newest first, no time last, then larger sale_id first)."""
@@ -110,12 +93,3 @@ def employee_performance(t: StoreTables, as_of: dt.date, days: int = 30) -> Data
         "employee_id", "name", "role", "sales_processed",
         F.col("_revenue").cast("decimal(38,2)").alias("total_revenue"),
         ratio_half_up(F.col("_revenue"), F.col("sales_processed"), 2).cast("decimal(38,2)").alias("avg_sale_value"))
-
-
-EMPLOYEE_PERFORMANCE_SQL = """
-SELECT e.employee_id, e.name, e.role, COUNT(*) AS sales_processed, SUM(s.total_amount) AS total_revenue,
-       CAST(sign(SUM(s.total_amount)) * ((2 * abs(CAST(SUM(s.total_amount) * 100 AS HUGEINT)) + COUNT(*)) // (2 * COUNT(*))) AS DECIMAL(38,0)) / 100 AS avg_sale_value
-FROM employees e JOIN (SELECT DISTINCT * FROM pos_sales) s ON s.employee_id = e.employee_id
-WHERE s.sale_time >= TIMESTAMP '2025-12-01 00:00:00'
-GROUP BY e.employee_id, e.name, e.role
-"""
