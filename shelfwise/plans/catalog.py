@@ -26,6 +26,7 @@ from shelfwise.sources import database
 from shelfwise.sources.tables import StoreTables
 from shelfwise.streaming.daily_sales import read_daily_sales, start_daily_sales_stream
 from shelfwise.streaming.post_sales import SalePosting, start_post_sales_stream
+from shelfwise.streaming.stock_alerts import StockAlerts, start_stock_alert_stream
 
 REPORT_DATE = dt.date(2026, 1, 1)
 LAST_SALES_DAY = dt.date(2025, 12, 31)
@@ -508,6 +509,15 @@ def post_sales_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     return posting.report()
 
 
+def low_stock_alert_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Runs the alert stream over the change_requests file(s) of `tables_dir`
+    until it is idle and returns its alerts."""
+    root = out_dir or scratch_path(spark, "low-stock-alert-stream")
+    alerts = StockAlerts(_t(spark, tables_dir), f"{root}/state")
+    start_stock_alert_stream(alerts, f"{tables_dir}/change_requests.parquet", f"{root}/checkpoint").awaitTermination()
+    return alerts.alerts()
+
+
 def import_from_database(spark: SparkSession, url: str, out_dir: str | None = None,
                          properties: dict[str, str] | None = None, num_partitions: int = 8) -> DataFrame:
     """Copies the store tables from the database at JDBC `url` below
