@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import (admission, alerts, categories, change_feed, checks, customer_merge, forecast, maintenance,
-                                  people, posting, purchasing, sales, suppliers)
+                                  people, posting, purchasing, reach, sales, suppliers)
 from shelfwise.operators import inventory as inv
 from shelfwise.plans import ingest, inventory_run
 from shelfwise.session import scratch_path
@@ -31,6 +31,8 @@ from shelfwise.streaming.stock_alerts import StockAlerts, start_stock_alert_stre
 REPORT_DATE = dt.date(2026, 1, 1)
 LAST_SALES_DAY = dt.date(2025, 12, 31)
 RUN_TIME = dt.datetime(2026, 1, 8, 9, 0, 0)
+# The last week, quarter and two years of the sales history.
+REACH_RANGES = ((dt.date(2025, 12, 25), LAST_SALES_DAY), (dt.date(2025, 10, 1), LAST_SALES_DAY), (dt.date(2024, 1, 1), LAST_SALES_DAY))
 
 
 def _t(spark: SparkSession, tables_dir: str) -> StoreTables:
@@ -529,3 +531,11 @@ def import_from_database(spark: SparkSession, url: str, out_dir: str | None = No
 def restock_plan(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE, horizon: int = 7,
                  weeks: int = 4) -> DataFrame:
     return forecast.restock_plan(_t(spark, tables_dir), as_of, horizon, weeks)
+
+
+def category_customer_reach(spark: SparkSession, tables_dir: str, ranges=REACH_RANGES, out_dir: str | None = None) -> DataFrame:
+    """Stores one sketch of customers per category and day below `out_dir`
+    and answers every range of days from them."""
+    path = out_dir or scratch_path(spark, "category-reach")
+    reach.store_category_sketches(_t(spark, tables_dir), path)
+    return reach.category_customer_reach(spark, path, ranges)
