@@ -163,6 +163,11 @@ def shared_aligner(models: tuple[str, bytes]) -> Aligner:
     return _ALIGNERS[key]
 
 
+def forget_aligners() -> None:
+    """Free the memory of this process's aligners; later steps run in the same processes."""
+    _ALIGNERS.clear()
+
+
 def read_models(folder: str | None = None) -> tuple[str, bytes]:
     """The two vocabularies in `folder`, by default TOKENIZER_DIR. Read on the driver (2 MB) and sent to the tasks."""
     folder = folder or os.environ["TOKENIZER_DIR"]
@@ -219,8 +224,10 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
     sent = aligned.sparkSession.sparkContext.broadcast(tuple(common[c].to_numpy() for c in ("link", "count", "best")))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_aligners()
         known, count, best = sent.value
-        for batch in filter(len, batches):
+        # A few rows at a time, since the work on each link takes several times its own size.
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
             lists = batch.column("links")
             ends = lists.offsets.to_numpy().astype(np.int64)
             a, b, times = (f.to_numpy() for f in lists.values.flatten())
