@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.functions.frames import exclusive_running_sum
+from shelfwise.functions.frames import exclusive_running_sum, tasks_for
 from shelfwise.sources.schemas import CHANGE_REQUESTS
 from shelfwise.sources.tables import StoreTables, stream_pattern
 
@@ -99,19 +99,27 @@ class StockAlerts:
             F.when(action == "SET_STOCK", F.col("amount").cast("long")).alias("stock_set"),
             F.when(action == "ADD_STOCK", F.col("amount").cast("long")).alias("stock_added"),
             F.when(action.isin("SET_THRESHOLD", "SET_CATEGORY_THRESHOLD"), F.col("amount")).alias("threshold_set"))
-        levels = self.levels(batch_id)
         own = requests.where(F.col("action").isin(*PRODUCT_ACTIONS)).withColumnRenamed("target_id", "product_id")
+        # Products of a category with equal levels and no requests of their own fare alike, so one of them stands for all.
+        # Without that, requests for a category times its products would be worked through, and both grow with the store.
+        alike = Window.partitionBy("category_id", "stock_quantity", "low_stock_threshold", F.when(F.col("_own"), F.col("product_id")))
+        levels = (self.levels(batch_id).join(own.select("product_id", F.lit(True).alias("_own")).distinct(), "product_id", "left")
+                  .withColumn("leader", F.min("product_id").over(alike)).drop("_own"))
+        leaders = levels.where("product_id = leader").drop("leader")
         shared = (requests.where("action = 'SET_CATEGORY_THRESHOLD'").withColumnRenamed("target_id", "category_id")
                   .join(self.t.categories.select("category_id"), "category_id", "left_semi"))
-        steps = own.join(levels, "product_id").unionByName(shared.join(levels, "category_id"))
-        done = self._store(levels_after_each(steps), "steps", batch_id)
-        alerts = self._store(done.where("stock < threshold AND NOT was_low").select(
+        steps = own.join(leaders, "product_id").unionByName(shared.join(leaders, "category_id"))
+        # A few requests and products can make many steps, so they are dealt out by their own number.
+        steps = steps.repartition(tasks_for(steps), "product_id", "stretch")
+        done = self._store(levels_after_each(steps).withColumnRenamed("product_id", "leader"), "steps", batch_id)
+        raised = done.where("stock < threshold AND NOT was_low").join(levels.select("leader", "product_id"), "leader")
+        alerts = self._store(raised.select(
             "request_id", "product_id", F.col("stock").alias("stock_quantity"), F.col("threshold").alias("low_stock_threshold"),
             "requested_at"), "alerts", batch_id)
         self._notify(alerts, batch_id)
-        last = done.groupBy("product_id").agg(F.max_by(F.struct("stock", "threshold"), "place").alias("_last"))
+        last = done.groupBy("leader").agg(F.max_by(F.struct("stock", "threshold"), "place").alias("_last"))
         changed = F.col("_last").isNotNull()
-        self._store(levels.join(last, "product_id", "left").select(
+        self._store(levels.join(last, "leader", "left").select(
             "product_id", "category_id", F.when(changed, F.col("_last.stock")).otherwise(F.col("stock_quantity")).alias("stock_quantity"),
             F.when(changed, F.col("_last.threshold")).otherwise(F.col("low_stock_threshold")).alias("low_stock_threshold")), "levels", batch_id)
 
@@ -122,8 +130,11 @@ class StockAlerts:
         if stored is not None:
             used = used.unionByName(stored.select("notification_id"))
         largest = used.agg(F.max("notification_id")).first()[0] or 0
-        numbered = exclusive_running_sum(alerts.withColumns({"_all": F.lit(0), "_one": F.lit(1)}), "_all", "product_id", "request_id", "_one",
-                                         STRETCH, "_earlier")
+        # One request for a category may raise an alert for each of its products, so alerts are numbered in equal shares.
+        share = F.pmod(F.xxhash64("request_id", "product_id"), F.lit(alerts.count() // STRETCH + 1))
+        numbered = exclusive_running_sum(
+            alerts.withColumns({"_all": F.lit(0), "_one": F.lit(1), "_share": share, "_alert": F.struct("product_id", "request_id")}),
+            "_all", "_share", "_alert", "_one", 1, "_earlier")
         message = F.format_string("Low stock: product %d has %d units left (threshold %d)", "product_id", "stock_quantity", "low_stock_threshold")
         self._store(numbered.select(
             (F.col("_earlier") + largest + 1).alias("notification_id"), "product_id", message.alias("message"), F.lit("unread").alias("status"),

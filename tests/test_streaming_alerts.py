@@ -99,3 +99,19 @@ def test_stored_feed_in_row_order(spark, tmp_path, folder):
     products = t.products.dropDuplicates(["product_id"]).collect()
     want, _ = replay(products, t.categories.collect(), t.change_requests.collect())
     assert sorted(tuple(r) for r in alerts.alerts().collect()) == want
+
+
+def test_requests_for_a_category_are_worked_through_once_for_equal_products(spark, tmp_path):
+    products = spark.range(1, 1001).selectExpr("id AS product_id", "1L AS category_id", "CAST(id % 2 AS INT) AS stock_quantity", "0 AS low_stock_threshold")
+    notifications = StoreTables.read(spark, data_path("odd")).notifications
+    t = StoreTables.of(products=products, categories=spark.createDataFrame([(1,)], "category_id long"), notifications=notifications)
+    # Invented requests: the threshold of the whole category goes up and down, and one product gets stock of its own.
+    rows = [(i, None, "SET_CATEGORY_THRESHOLD", 1, i % 2, None) for i in range(1, 20)] + [(20, None, "SET_STOCK", 7, -1, None)]
+    deliver(spark, spark.createDataFrame(rows, stock_alerts.CHANGE_REQUESTS), str(tmp_path / "feed"), 0)
+    alerts = StockAlerts(t, str(tmp_path / "state"))
+    start_stock_alert_stream(alerts, str(tmp_path / "feed"), str(tmp_path / "ckpt")).awaitTermination()
+    want, levels = replay(products.collect(), t.categories.collect(), spark.createDataFrame(rows, stock_alerts.CHANGE_REQUESTS).collect())
+    assert sorted(tuple(r) for r in alerts.alerts().collect()) == want and len(want) == 5001
+    assert {r.product_id: (r.stock_quantity, r.low_stock_threshold) for r in alerts.levels().collect()} == levels
+    assert len({r.notification_id for r in alerts.notifications().exceptAll(notifications).collect()}) == len(want)
+    assert spark.read.parquet(str(tmp_path / "state/steps")).count() == 3 * 19 + 1
