@@ -26,7 +26,7 @@ def demand_forecast(t: StoreTables, as_of: dt.date, horizon: int = 7, weeks: int
     """Forecast units per product for each day from `as_of` to `as_of` +
     `horizon` - 1: product_id, forecast_date, forecast_units (double)."""
     window = (F.col("sale_time") >= days_before(as_of, 7 * weeks)) & (F.col("sale_time") < ts_literal(as_of))
-    receipts = t.receipts(window).select("sale_id", F.dayofweek("sale_time").alias("weekday"))
+    receipts = t.receipts_by_line_tasks(window).select("sale_id", F.dayofweek("sale_time").alias("weekday"))
     per_weekday = (
         t.lines().select("sale_id", "product_id", "quantity").join(receipts, "sale_id")
         .groupBy("product_id", "weekday").agg((F.sum("quantity") / F.lit(weeks)).alias("forecast_units"))

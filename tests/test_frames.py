@@ -5,7 +5,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from shelfwise.functions import frames
 from shelfwise.functions.frames import exclusive_running_sum, latest_per_key, top_n_per_group
+from shelfwise.sources.tables import StoreTables
 
 
 def _rows(n=3000, seed=3):
@@ -45,3 +47,14 @@ def test_latest_per_key(spark):
     got = {r["k"]: r["v"] for r in latest_per_key(df, "k", ["t", "id"], ["v"]).collect()}
     for k in {r[1] for r in rows}:
         assert got[k] == max((r for r in rows if r[1] == k), key=lambda r: (r[2], r[0]))[3]
+
+
+def test_a_task_holds_no_more_lines_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 100)
+    lines = spark.range(20_000).selectExpr("id AS sale_item_id", "id div 2 AS sale_id", "id % 7 AS product_id", "1 AS quantity")
+    sales = spark.range(10_000).selectExpr("id AS sale_id", "TIMESTAMP_NTZ '2025-12-31 10:00:00' AS sale_time")
+    t = StoreTables.of(sale_items=lines.union(lines.limit(500)), pos_sales=sales.union(sales.limit(500)))
+    both = t.lines().join(t.receipts_by_line_tasks().hint("merge"), "sale_id")
+    held = both.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in held) == 20_000
+    assert max(r["count"] for r in held) < 200
