@@ -45,7 +45,7 @@ def product_sales_summary(t: StoreTables, as_of: dt.date, windows: Sequence[int]
     receipt time is unknown or at/after midnight of as_of minus w days),
     units_w and revenue_w over those lines.
     """
-    receipts = t.receipts().select("sale_id", "sale_time")
+    receipts = t.receipts_by_line_tasks().select("sale_id", "sale_time")
     paired = t.lines().select("sale_id", "product_id", "quantity", "unit_price").join(receipts, "sale_id", "left")
     aggs = [F.max("sale_time").alias("last_sale"), F.sum("quantity").alias("total_sold")]
     for w in windows:
