@@ -167,7 +167,7 @@ def check_sale_totals(t: StoreTables) -> DataFrame:
         F.count(F.lit(1)).alias("_n"))
     lines_total = F.coalesce("_total", F.lit(0)).cast("decimal(38,2)")
     return (
-        t.receipts().join(per_sale, "sale_id", "left")
+        t.receipts_by_line_tasks().join(per_sale, "sale_id", "left")
         .select("sale_id", "total_amount", lines_total.alias("lines_total"),
                 F.coalesce("_n", F.lit(0)).cast("bigint").alias("line_count"))
         .where(F.col("total_amount") != F.col("lines_total"))
