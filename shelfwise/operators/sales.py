@@ -215,7 +215,7 @@ FROM (SELECT DISTINCT * FROM sale_items) l JOIN products p ON l.product_id = p.p
 def category_monthly_trends(t: StoreTables, as_of: dt.date, months: int = 6) -> DataFrame:
     """Revenue and units per (category name, 'YYYY-MM') for receipts from
     midnight of `as_of` minus `months` calendar months onwards."""
-    kept = t.receipts(F.col("sale_time") >= months_before(as_of, months)).select(
+    kept = t.receipts_by_line_tasks(F.col("sale_time") >= months_before(as_of, months)).select(
         "sale_id", F.date_format("sale_time", "yyyy-MM").alias("month")
     )
     per_product_month = (
