@@ -18,6 +18,9 @@ from shelfwise.functions.columns import days_before, months_before, ratio_half_u
 from shelfwise.sources.tables import StoreTables
 
 
+PAIRS_PER_LINE = 4  # of products on the same receipt; larger receipts only make tasks larger
+
+
 def _line_revenue():
     return F.col("quantity") * F.col("unit_price")
 
@@ -313,14 +316,16 @@ def products_bought_together(t: StoreTables, min_receipts: int = 5) -> DataFrame
     Only products that are on that many receipts themselves can form such a pair, so
     the others are left out before pairs are built within each receipt.
     """
-    # One shuffle by receipt serves the distinct products and both sides of the pairs.
+    # Both are dealt out by the number of lines, as their size in bytes says little about the memory they take.
     bought = (t.sale_items.where("quantity > 0 AND sale_id IS NOT NULL AND product_id IS NOT NULL")
-              .select("sale_id", "product_id").repartition("sale_id").distinct())
+              .select("sale_id", "product_id").repartition(t.line_tasks, "sale_id").distinct())
     receipts = bought.groupBy("product_id").agg(F.count("*").alias("receipts")).where(F.col("receipts") >= min_receipts)
     total = bought.select("sale_id").distinct().agg(F.count("*").alias("total"))
-    often = bought.join(receipts, "product_id")
+    often = bought.join(receipts, "product_id").repartition(t.line_tasks, "sale_id")
     a, b = (often.select("sale_id", F.col("product_id").alias(f"product_{x}"), F.col("receipts").alias(f"receipts_{x}")) for x in "ab")
-    pairs = (a.join(b, "sale_id").where("product_a < product_b").groupBy("product_a", "product_b", "receipts_a", "receipts_b")
+    # Pairs hardly repeat within a task, so they are dealt out before they are counted, several to each line.
+    pairs = (a.join(b, "sale_id").where("product_a < product_b").repartition(PAIRS_PER_LINE * t.line_tasks, "product_a", "product_b")
+             .groupBy("product_a", "product_b", "receipts_a", "receipts_b")
              .agg(F.count("*").alias("receipts_together")).where(F.col("receipts_together") >= min_receipts))
     lift = F.col("receipts_together").cast("double") * F.col("total") / (F.col("receipts_a").cast("double") * F.col("receipts_b"))
     return pairs.crossJoin(total).select("product_a", "product_b", "receipts_together", "receipts_a", "receipts_b", lift.alias("lift"))
