@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.frames import tasks_for
 from shelfwise.sources.schemas import KEYS, PAYMENT_METHODS, ROLES
 from shelfwise.sources.tables import StoreTables
 
@@ -94,15 +95,19 @@ def check_unique_keys(t: StoreTables) -> DataFrame:
     value, occurrences). Null values never clash.
 
     Each column is counted in its own type (ids stay 8-byte numbers through
-    the shuffle, combined map-side) and only the repeated values are turned
-    into text.
+    the shuffle) and only the repeated values are turned into text. Keys
+    hardly repeat, so they are dealt out by their number before they are
+    counted; the values of other columns are combined map-side.
     """
     parts = []
     for table, cols in UNIQUE.items():
         df = t.table(table)
         for c in cols:
+            known = df.where(F.col(c).isNotNull())
+            if c == KEYS[table]:
+                known = known.select(c).repartition(tasks_for(df), c)
             parts.append(
-                df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("occurrences"))
+                known.groupBy(c).agg(F.count(F.lit(1)).alias("occurrences"))
                 .where(F.col("occurrences") > 1)
                 .select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
                         F.col(c).cast("string").alias("value"), "occurrences"))
@@ -136,10 +141,12 @@ def check_foreign_keys(t: StoreTables) -> DataFrame:
     (table_name, column_name, row_id, value)."""
     parts = []
     for (table, col), (ref_table, ref_key) in FOREIGN_KEYS.items():
-        keys = t.table(ref_table).select(F.col(ref_key).alias(col)).distinct()
+        keys = t.table(ref_table).select(F.col(ref_key).alias(col))
+        known = t.table(table).where(F.col(col).isNotNull()).select(KEYS[table], col)
+        if ref_table == "pos_sales":  # a receipt has few lines, so that both can be dealt out by the number of lines
+            keys, known = keys.repartition(t.line_tasks, col), known.repartition(t.line_tasks, col)
         parts.append(
-            t.table(table).where(F.col(col).isNotNull()).select(KEYS[table], col)
-            .join(keys, col, "left_anti")
+            known.join(keys.distinct(), col, "left_anti")
             .select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
                     F.col(KEYS[table]).alias("row_id"), F.col(col).alias("value"))
         )

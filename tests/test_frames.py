@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import frames
 from shelfwise.functions.frames import exclusive_running_sum, latest_per_key, top_n_per_group
+from shelfwise.operators import checks
 from shelfwise.sources.tables import StoreTables
 
 
@@ -58,3 +59,12 @@ def test_a_task_holds_no_more_lines_as_they_grow(spark, monkeypatch):
     held = both.groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in held) == 20_000
     assert max(r["count"] for r in held) < 200
+
+
+def test_keys_are_counted_in_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(checks, "UNIQUE", {"pos_sales": ["sale_id"]})
+    sales = spark.range(5000).selectExpr("id div 2 AS sale_id")
+    found = checks.check_unique_keys(StoreTables.of(pos_sales=sales))
+    held = found.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in held) == 2500 and max(r["count"] for r in held) < 100
