@@ -6,6 +6,7 @@ from math import log10
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 
 from shelfwise.llm import ngram_scores, quality_rules
 from tests.llm.rows import documents, odd_documents, words
@@ -61,6 +62,24 @@ def test_filter_grows_by_segments_and_holds_ngrams_seen_once(spark):
     assert (counts.of(seen) == 1).all() and (counts.of(unseen) == 0).mean() > 0.97
 
 
+def test_large_filter_comes_in_loads_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(ngram_scores, "PART", 1 << 12)
+    docs = documents(spark, [words(random.Random(i), 300, 3000) for i in range(150)])
+    tokens = ngram_scores.Counts(ngram_scores._token_counts(docs))
+    parts, number = ngram_scores._pair_parts(docs, tokens)
+    loads = list(ngram_scores._loads(parts, number, 40_000))
+    assert len(loads) > 2 and all(load.flat.nbytes <= 40_000 for load in loads)
+    assert [load.start for load in loads[1:]] + [number] == [load.start + len(load.begins) - 1 for load in loads]
+
+
+def test_words_have_equal_hashes_just_when_they_are_equal_but_for_capitals():
+    texts = [None, "", " \t", "One one\x0bON  \u00c9 \u00e9\n", "no", "on\x00 on one", "x" * 5000 + " ", "x" * 5001]
+    hashes, ends = ngram_scores.token_hashes(pa.array(["before"] + texts).slice(1))
+    tokens = [w for t in texts for w in (t or "").encode().lower().split() + [b"\n"]]
+    assert ends.tolist() == np.cumsum([len((t or "").encode().split()) + 1 for t in texts]).tolist()
+    assert len(hashes) == len(tokens) and len(set(hashes.tolist())) == len(set(tokens)) == len(set(zip(tokens, hashes.tolist())))
+
+
 def test_scores_of_odd_rows_and_of_nothing(spark):
     assert ngram_scores.score_documents(odd_documents(spark)).where("score < 0 AND base_score < 0").count() == 7
     assert ngram_scores.score_documents(odd_documents(spark).limit(0)).count() == 0
