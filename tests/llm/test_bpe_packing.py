@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from shelfwise.llm import bpe, packing
 from tests.llm.rows import documents, odd_documents
@@ -43,6 +43,27 @@ def test_hilbert_curve_visits_neighbours():
     assert set(np.abs(np.diff(grid[np.argsort(keys)], axis=0)).sum(axis=1)) == {1}
 
 
+def test_chunk_ids_equal_the_library(library):
+    definition = bpe.read_vocabulary()
+    assert bpe.Encoder(definition).plain()
+    # Every tenth character, beside letters; among them are some that are unknown to older Unicode tables.
+    texts = ODD + ["\u0558a \u088fb"] + [f"{chr(c)}a b{chr(c)}{chr(c)}c" for c in range(0, 0x20000, 10) if not 0xD800 <= c < 0xE000]
+    for plain in (True, False):
+        ids = packing.ChunkIds(definition, plain)
+        for _ in range(2):  # the second time from memory
+            assert [np.frombuffer(i, "<i4").tolist() for i in ids.of(texts)] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
+@pytest.mark.parametrize("merges, plain", [(["ab", "bc", "abc"], True), (["bc", "ab", "abc"], False)])
+def test_pairs_that_their_merges_do_not_name(merges, plain):
+    # abc is made of ab and c. If b and c merge first, a and bc stay apart, although they spell it too.
+    vocabulary = {t: i for i, t in enumerate([*"abc", "a</w>", "b</w>", "c</w>", *merges])}
+    made = Tokenizer(models.BPE(vocabulary, [(t[:-1], t[-1]) for t in merges], end_of_word_suffix="</w>"))
+    made.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Split(Regex(r"\S+"), "removed", invert=True),
+                                                  pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    assert bpe.Encoder(made.to_str()).plain() == plain
+
+
 def test_every_token_is_packed_once_without_padding(spark, library):
     chance = random.Random(2)
     docs = documents(spark, ODD + [" ".join(chance.choices(["the", "cat", "sat", "ongoing"], k=n)) for n in (1, 70, 900, 5000)])
