@@ -88,6 +88,15 @@ def test_alignment_equals_a_plain_version(spark, tmp_path, monkeypatch, common):
     assert [got[i] for i in range(len(texts))] == plain_alignment(texts)
 
 
+def test_a_word_is_encoded_and_aligned_once(monkeypatch):
+    aligner, seen = token_alignment.Aligner(*token_alignment.read_models()), []
+    make = aligner.align_words
+    monkeypatch.setattr(aligner, "align_words", lambda words: seen.extend(words) or make(words))
+    first, second = (list(aligner.align([text]))[0] for text in ("one two  three one", "one one new two  three"))
+    assert sorted(seen) == ["new", "one", "two  three"]
+    assert first[4].split(";")[0] == second[4].split(";")[0] and first[4].split(";")[-1] == second[4].split(";")[1]
+
+
 def test_alignment_of_odd_rows_and_an_empty_table(spark):
     docs = odd_documents(spark)
     found = token_alignment.weigh_links(token_alignment.align_documents(docs)).collect()
