@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
@@ -29,6 +30,19 @@ def test_ids_and_text_equal_the_library(library):
         assert encoder.decode(ids) == library.decode(ids, skip_special_tokens=False), text
 
 
+def test_new_parts_of_all_texts_are_encoded_together(library):
+    encoder, chance = bpe.Encoder(bpe.read_vocabulary()), random.Random(3)
+    texts = [t for t in ODD if not bpe.SEPARATORS.search(t)] + [" ".join(chance.choices(["The", "cat,", "Ñandú", "ongoing"], k=50)) for _ in range(9)]
+    calls, make = [], encoder.known_chunks.make
+    encoder.known_chunks.make = lambda new: calls.append(sorted(new)) or make(new)
+    for _ in range(2):  # the second time from memory
+        ids = encoder.encode_texts(pa.array(["left out", *texts]).slice(1))
+        assert ids.to_pylist() == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+        assert encoder.decode_lists(ids).to_pylist() == [library.decode(i, skip_special_tokens=False) for i in ids.to_pylist()]
+    assert calls == [sorted({"", *(c for t in texts for c in bpe.chunks(t))})]
+    assert encoder.encode_texts(pa.array([], pa.string())).to_pylist() == []
+
+
 def test_documents_are_encoded_whole(spark, library):
     docs = odd_documents(spark)
     found = sorted((str(r.doc_id), r.ids) for r in bpe.encode_documents(docs).collect())
