products_bought_together: deal lines out once and pairs by their ids alone

Symptom: On 0.05 GB of store tables, the pairs report wrote 339 MB of shuffle data and read 422 MB.
Evidence: Lines were dealt by receipt, then by product to drop rare ones, then by receipt again; each of 12.8 million pairs also carried two receipt counts through the largest shuffle.
Fix: A stored list of products on enough lines is joined before the first shuffle (Spark broadcasts it only below its size threshold), and receipt counts are joined to the pairs that are left. Repeated products are dropped in the sort that the join needs.
Effect: at 1 GB of input CPU 765 -> 771 s, shuffle 3.92 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.61 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 504 -> 134 MB; at 6 GB of input CPU 3545 -> 3535 s, shuffle 28.69 -> 15.38 GB, spill 0.33 -> 0.00 GB, read 2.45 -> 3.66 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 1443 -> 398 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import days_before, months_before, ratio_half_up
+from shelfwise.session import scratch_path
 from shelfwise.sources.tables import StoreTables
 
 
@@ -313,19 +314,28 @@ def products_bought_together(t: StoreTables, min_receipts: int = 5) -> DataFrame
     """Pairs of products that share at least `min_receipts` receipts, and their lift: how much
     more often they are together than if they were bought independently.
 
-    Only products that are on that many receipts themselves can form such a pair, so
-    the others are left out before pairs are built within each receipt.
+    A product of such a pair is on at least that many lines, so the others are left out before pairs are
+    built within each receipt.
     """
-    # Both are dealt out by the number of lines, as their size in bytes says little about the memory they take.
-    bought = (t.sale_items.where("quantity > 0 AND sale_id IS NOT NULL AND product_id IS NOT NULL")
-              .select("sale_id", "product_id").repartition(t.line_tasks, "sale_id").distinct())
-    receipts = bought.groupBy("product_id").agg(F.count("*").alias("receipts")).where(F.col("receipts") >= min_receipts)
-    total = bought.select("sale_id").distinct().agg(F.count("*").alias("total"))
-    often = bought.join(receipts, "product_id").repartition(t.line_tasks, "sale_id")
-    a, b = (often.select("sale_id", F.col("product_id").alias(f"product_{x}"), F.col("receipts").alias(f"receipts_{x}")) for x in "ab")
+    lines = t.sale_items.where("quantity > 0 AND sale_id IS NOT NULL AND product_id IS NOT NULL").select("sale_id", "product_id")
+    # Stored, so that Spark knows how short this list is, and need not deal out the lines by product to join them with it.
+    path = scratch_path(lines.sparkSession, "products-on-enough-lines")
+    often = lines.groupBy("product_id").agg(F.count("*").alias("lines")).where(F.col("lines") >= min_receipts).select("product_id")
+    often.write.parquet(path)
+    often = lines.sparkSession.read.schema(often.schema).parquet(path)
+    # All are dealt out by the number of lines, as their size in bytes says little about the memory they take.
+    total = lines.select("sale_id").repartition(t.line_tasks, "sale_id").distinct().agg(F.count("*").alias("total"))
+    # Repeated products are told apart in the order of receipts, which the join below needs too: one sort serves both.
+    same = Window.partitionBy("sale_id", "product_id").orderBy("product_id")
+    bought = (lines.join(often, "product_id", "left_semi").repartition(t.line_tasks, "sale_id")
+              .withColumn("copy", F.row_number().over(same)).where("copy = 1").drop("copy"))
+    a, b = (bought.select("sale_id", F.col("product_id").alias(f"product_{x}")) for x in "ab")
     # Pairs hardly repeat within a task, so they are dealt out before they are counted, several to each line.
-    pairs = (a.join(b, "sale_id").where("product_a < product_b").repartition(PAIRS_PER_LINE * t.line_tasks, "product_a", "product_b")
-             .groupBy("product_a", "product_b", "receipts_a", "receipts_b")
+    pairs = (a.join(b, "sale_id").where("product_a < product_b").select("product_a", "product_b")
+             .repartition(PAIRS_PER_LINE * t.line_tasks, "product_a", "product_b").groupBy("product_a", "product_b")
              .agg(F.count("*").alias("receipts_together")).where(F.col("receipts_together") >= min_receipts))
+    receipts = bought.groupBy("product_id").agg(F.count("*").alias("receipts"))
+    for x in "ab":
+        pairs = pairs.join(receipts.withColumnsRenamed({"product_id": f"product_{x}", "receipts": f"receipts_{x}"}), f"product_{x}")
     lift = F.col("receipts_together").cast("double") * F.col("total") / (F.col("receipts_a").cast("double") * F.col("receipts_b"))
     return pairs.crossJoin(total).select("product_a", "product_b", "receipts_together", "receipts_a", "receipts_b", lift.alias("lift"))

@@ -73,6 +73,19 @@ def test_products_bought_together(spark):
     assert len(rows(sales.products_bought_together(t, 1))) == 2
 
 
+def test_pairs_are_dealt_out_by_their_ids_alone(spark):
+    lines = [(10 * s + p, s, p, 1, None, None) for s in range(3) for p in range(4)] + [(98, None, 1, 1, None, None), (99, 1, None, 1, None, None)]
+    pairs = sales.products_bought_together(StoreTables.of(sale_items=spark.createDataFrame(lines, S.SALE_ITEMS)), 3)
+    assert rows(pairs) == [(a, b, 3, 3, 3, 1.0) for a in range(4) for b in range(a + 1, 4)]
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    dealt = re.search(r"RepartitionByExpression \[product_a.*\n.*?Project \[(.*)\]", plan)
+    assert re.findall(r"[a-z_]+(?=#)", dealt[1]) == ["product_a", "product_b"]
+
+
+def test_no_lines_give_no_pairs(spark):
+    assert rows(sales.products_bought_together(StoreTables.of(sale_items=spark.createDataFrame([], S.SALE_ITEMS)), 1)) == []
+
+
 def test_action_totals_count_all_slow_movers(spark):
     ts = dt.datetime(2025, 12, 20)
     t = StoreTables.of(
